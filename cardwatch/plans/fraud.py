@@ -28,6 +28,8 @@ from cardwatch.operators.sequences import day_slice, first_in_group, previous_ro
 from cardwatch.operators.temporal import as_of_join, prefixed
 from cardwatch.plans.identity import (attach_identity, blacklist_entries, identity_chain,
                                       live_identity)
+from cardwatch.session import new_run_dir
+from cardwatch.sources.store import WarehouseStore
 from cardwatch.specs import EVENT_TYPES, REPORT_COLUMNS
 from cardwatch.tables import read_table, report_time
 
@@ -231,6 +233,34 @@ def fraud_amount_probing(spark: SparkSession, folder: str) -> DataFrame:
     return rule_alerts(ReportInputs(spark, folder), 4)
 
 
+def append_report(store: WarehouseStore, inp: ReportInputs, corrected: bool = False,
+                  name: str = "fraud_report") -> DataFrame:
+    """One report run: add the new alerts to the insert-only report table.
+
+    Earlier alerts are never retracted or rewritten; the rows added are
+    returned (read back from what was written).
+    """
+    existing = store.read_files(name)
+    added = new_report_rows(all_alerts(inp, corrected), existing, corrected).checkpoint()
+    store.append(name, added)
+    return added
+
+
+def fraud_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud report built from an empty report table: rules 1-4 in priority order."""
+    store = WarehouseStore(spark, new_run_dir(spark, "fraud-report"), seed_folder=folder)
+    append_report(store, ReportInputs(spark, folder))
+    return store.read_files("fraud_report")
+
+
+def fraud_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected-profile report built from an empty report table."""
+    store = WarehouseStore(spark, new_run_dir(spark, "fraud-report-corrected"), seed_folder=folder)
+    append_report(store, ReportInputs(spark, folder), corrected=True,
+                  name="fraud_report_corrected")
+    return store.read_files("fraud_report_corrected")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _MARK_SQL = "(SELECT max(last_update_dt) FROM load_marks WHERE upper(table_name) = 'TRANSACTIONS')"
@@ -276,31 +306,35 @@ WHERE a.valid_to + INTERVAL 1 DAY < t.transaction_date
 
 _CITY_ROWS_SQL = """
 SELECT t.transaction_id, t.transaction_date, rtrim(t.card_num) AS card, term.terminal_city AS city,
-       h.passport_num, h.phone, """ + _FIO_SQL + """ AS fio
+       h.passport_num, h.phone, """ + _FIO_SQL + """ AS fio,
+       term.effective_from AS t_from, c.effective_from AS c_from, a.effective_from AS a_from,
+       h.effective_from AS h_from
 FROM card_txns t
 LEFT JOIN {terms} term ON rtrim(term.terminal_id) = rtrim(t.terminal_id)
  AND t.transaction_date BETWEEN term.effective_from AND term.effective_to"""
 
+# Rows of one operation tied on (time, id) are ordered by the versions they
+# joined and then by city and identity, as the Spark job orders them.
 _CITY_SQL = """
 WITH r AS ({rows}),
 s AS (
-  SELECT r.*,
-         lag(city) OVER w AS prev_city, lag(transaction_date) OVER w AS prev_time,
-         min(strftime(transaction_date, '%Y%m%d%H%M%S') || lpad(transaction_id::VARCHAR, 20, '0'))
-           OVER (PARTITION BY card, city) AS first_key,
-         strftime(transaction_date, '%Y%m%d%H%M%S') || lpad(transaction_id::VARCHAR, 20, '0') AS own_key
+  SELECT r.*, lag(city) OVER w AS prev_city, lag(transaction_date) OVER w AS prev_time,
+         row_number() OVER w AS pos
   FROM r
-  WINDOW w AS (PARTITION BY card ORDER BY transaction_date, transaction_id))
+  WINDOW w AS (PARTITION BY card ORDER BY transaction_date, transaction_id, t_from NULLS FIRST,
+               c_from NULLS FIRST, a_from NULLS FIRST, h_from NULLS FIRST, city NULLS FIRST,
+               passport_num NULLS FIRST, phone NULLS FIRST)),
+s2 AS (SELECT *, min(pos) OVER (PARTITION BY card, city) AS first_pos FROM s)
 SELECT transaction_date AS event_dt, passport_num AS passport, fio, phone,
        '""" + EVENT_TYPES[3] + """' AS event_type, """ + _MARK_SQL + """ AS report_dt
-FROM s
+FROM s2
 WHERE city IS NOT NULL AND prev_city IS NOT NULL AND city <> prev_city
   AND prev_time > transaction_date - INTERVAL 1 HOUR {first}
 """
 
 FRAUD_CITY_SQL = _CITY_SQL.format(
     rows=_CITY_ROWS_SQL.format(terms="terminal_hist") + _CHAIN_JOINS_SQL.format(src="t"),
-    first="AND own_key = first_key")
+    first="AND pos = first_pos")
 
 _PROBING_SQL = """
 WITH s AS (
