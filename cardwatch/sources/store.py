@@ -90,9 +90,16 @@ class WarehouseStore:
             return None
         return self._read_parquet(f"{self.seed_folder}/{name}.parquet")
 
-    def read_files(self, name: str) -> DataFrame | None:
-        """An appended or batch-written table, or None when nothing was written."""
-        return self._read_parquet(self.path(name))
+    def read_files(self, name: str, empty: DataFrame | None = None) -> DataFrame | None:
+        """An appended or batch-written table.
+
+        When nothing was written yet, returns ``empty.limit(0)`` (an empty
+        table with that schema) if given, else None.
+        """
+        got = self._read_parquet(self.path(name))
+        if got is None and empty is not None:
+            return empty.limit(0)
+        return got
 
     # ----------------------------------------------------------- writes
     def replace(self, name: str, df: DataFrame) -> DataFrame:
