@@ -358,3 +358,25 @@ SELECT card_num, account, create_dt, update_dt FROM (
   FROM card_src)
 WHERE rn = 1
 """
+
+_HISTORY_CHECK_SQL = """
+SELECT '{table}' AS table_name, key, effective_from, problem FROM (
+  SELECT key, effective_from, unnest([
+    CASE WHEN effective_to < effective_from THEN 'order' END,
+    CASE WHEN effective_from <= prev_to THEN 'overlap' END,
+    CASE WHEN effective_from > prev_to + INTERVAL 1 SECOND THEN 'gap' END,
+    CASE WHEN effective_to = TIMESTAMP '2999-12-31 23:59:59' AND opens > 1 THEN 'open' END,
+    CASE WHEN seen_y > 0 THEN 'after_tombstone' END]) AS problem
+  FROM (
+    SELECT rtrim({key}) AS key, effective_from, effective_to,
+           lag(effective_to) OVER w AS prev_to,
+           coalesce(sum(CASE WHEN deleted_flg = 'Y' THEN 1 ELSE 0 END) OVER (
+             w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS seen_y,
+           sum(CASE WHEN effective_to = TIMESTAMP '2999-12-31 23:59:59' THEN 1 ELSE 0 END)
+             OVER (PARTITION BY rtrim({key})) AS opens
+    FROM {table}
+    WINDOW w AS (PARTITION BY rtrim({key}) ORDER BY effective_from, effective_to, deleted_flg)))
+WHERE problem IS NOT NULL"""
+
+HISTORY_CHECKS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+    _HISTORY_CHECK_SQL.format(table=s.history, key=s.key) for s in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)) + ")"
