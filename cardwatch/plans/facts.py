@@ -47,7 +47,8 @@ def transaction_batches(lines: DataFrame, fact: DataFrame, mark: dt.datetime):
 
 
 def load_transactions(store: WarehouseStore, folder: str,
-                      after_write: Callable[[], None] | None = None) -> tuple[DataFrame, dt.datetime]:
+                      after_write: Callable[[], None] | None = None,
+                      lines: DataFrame | None = None) -> tuple[DataFrame, dt.datetime]:
     """Load the pending transaction lines into the fact; returns (appended rows, new mark).
 
     Writes the quarantine of rejected lines, the fact rows by batch, the
@@ -56,8 +57,8 @@ def load_transactions(store: WarehouseStore, folder: str,
     """
     spark = store.spark
     mark = stored_mark(store.read("load_marks"), TRANSACTIONS.table)
-    lines = read_table(spark, folder, "txn_lines")
-    fact = store.read("card_txns")
+    lines = lines if lines is not None else read_table(spark, folder, "txn_lines")
+    fact = full_fact(store)
     store.write_batches("txn_line_rejects",
                         with_file_date(rejected_lines(lines)).withColumn("batch", batch_label("file_date"))
                         .drop("file_date"), "batch")
@@ -194,11 +195,13 @@ def blacklist_batches(blacklist_rows: DataFrame, mark: dt.datetime):
     return rows_past_marks(rows, "stage_dt", "block_date", mark)
 
 
-def load_blacklist(store: WarehouseStore, folder: str) -> tuple[DataFrame, dt.datetime]:
+def load_blacklist(store: WarehouseStore, folder: str,
+                   deliveries: DataFrame | None = None) -> tuple[DataFrame, dt.datetime]:
     """Append blacklist deliveries to the fact; returns (appended rows, new mark)."""
     spark = store.spark
     mark = stored_mark(store.read("load_marks"), "PASSPORT_BLACKLIST")
-    rows, th = blacklist_batches(read_table(spark, folder, "blacklist_rows"), mark)
+    deliveries = deliveries if deliveries is not None else read_table(spark, folder, "blacklist_rows")
+    rows, th = blacklist_batches(deliveries, mark)
     store.write_batches("passport_blacklist", rows.withColumn("batch", batch_label("stage_dt")), "batch")
     th = th.checkpoint()
     store.write_batches("blacklist_batch_marks", th.withColumn("batch", batch_label("stage_dt")), "batch")
