@@ -85,31 +85,40 @@ CITY_ORDER = ["transaction_date", "transaction_id", "t_effective_from", "c_effec
               "h_phone"]
 
 
-def city_alerts(rows: DataFrame, report_dt, first_visit_only: bool = True) -> DataFrame:
-    """Rule 3 over operations that carry a city and an identity.
+def city_hits(rows: DataFrame, first_visit_only: bool = True, order=None,
+              first_visit: str | None = None) -> DataFrame:
+    """Rows of rule 3: city differs from the card's previous row, which is under an hour older.
 
-    A row alerts when its city differs from the card's previous row's city,
-    that row is less than an hour older, and (by default) no earlier row of
-    the card has this city.
+    By default only a card's first visit to a city counts.  ``order`` overrides
+    the sequence order; ``first_visit`` names a boolean column that already
+    holds the first-visit test.
     """
+    order = order or CITY_ORDER
     card = strip_key("card_num")
-    seq = previous_rows(rows, card, CITY_ORDER,
+    seq = previous_rows(rows, card, order,
                         {"city": F.col("t_terminal_city"), "time": F.col("transaction_date")},
                         depth=1, slice_by=day_slice("transaction_date"))
     hit = (F.col("t_terminal_city").isNotNull() & F.col("city_1").isNotNull()
            & (F.col("t_terminal_city") != F.col("city_1"))
            & (F.col("time_1") > shift_seconds("transaction_date", -CITY_WINDOW_SECONDS)))
     if first_visit_only:
-        seq = first_in_group(seq, {"card": card, "city": F.col("t_terminal_city")}, CITY_ORDER,
-                             "first_visit")
-        hit = hit & F.col("first_visit")
-    return alert_rows(seq.where(hit), 3, report_dt)
+        if first_visit is None:
+            seq = first_in_group(seq, {"card": card, "city": F.col("t_terminal_city")}, order,
+                                 "first_visit")
+            first_visit = "first_visit"
+        hit = hit & F.col(first_visit)
+    return seq.where(hit)
+
+
+def city_alerts(rows: DataFrame, report_dt, first_visit_only: bool = True) -> DataFrame:
+    """Rule 3 over operations that carry a city and an identity."""
+    return alert_rows(city_hits(rows, first_visit_only), 3, report_dt)
 
 
-def probing_hits(txns: DataFrame) -> DataFrame:
+def probing_hits(txns: DataFrame, order=None) -> DataFrame:
     """Rule 4 on the raw fact: the SUCCESS ending a run of three falling REJECTs."""
     seq = previous_rows(
-        txns, strip_key("card_num"), ["transaction_date", "transaction_id"],
+        txns, strip_key("card_num"), order or ["transaction_date", "transaction_id"],
         {"type": F.col("operation_type"), "result": F.col("operation_result"),
          "amount": F.col("amount"), "time": F.col("transaction_date")},
         depth=3, slice_by=day_slice("transaction_date"))
@@ -120,7 +129,7 @@ def probing_hits(txns: DataFrame) -> DataFrame:
     hit = hit & (F.col("amount") < F.col("amount_1")) & (F.col("amount_1") < F.col("amount_2"))
     hit = hit & (F.col("amount_2") < F.col("amount_3"))
     hit = hit & (F.col("time_3") > shift_seconds("transaction_date", -PROBING_WINDOW_SECONDS))
-    return seq.where(hit).select(*TXN_COLS)
+    return seq.where(hit)
 
 
 # ------------------------------------------------------------ inputs
@@ -165,7 +174,7 @@ def rule_alerts(inp: ReportInputs, rule: int, corrected: bool = False) -> DataFr
             live_terms = inp.terminals.where(F.col("deleted_flg") == "N")
             rows = live_identity(with_terminal_city(txns, live_terms), inp.cards, inp.accounts, inp.holders)
             return city_alerts(rows, inp.report_dt, first_visit_only=False)
-        hits = probing_hits(txns)
+        hits = probing_hits(txns).select(*TXN_COLS)
         return alert_rows(live_identity(hits, inp.cards, inp.accounts, inp.holders), 4, inp.report_dt)
     if rule in (1, 2):
         ident = attach_identity(txns, inp.chain(with_blocks=True))
@@ -174,7 +183,7 @@ def rule_alerts(inp: ReportInputs, rule: int, corrected: bool = False) -> DataFr
     if rule == 3:
         rows = attach_identity(with_terminal_city(txns, inp.terminals), inp.chain())
         return city_alerts(rows, inp.report_dt)
-    hits = probing_hits(txns)
+    hits = probing_hits(txns).select(*TXN_COLS)
     return alert_rows(attach_identity(hits, inp.chain()), 4, inp.report_dt)
 
 

@@ -4,9 +4,10 @@ Parquet has no row-level update, so the store offers only what Parquet can
 do safely:
 
 * ``replace`` writes a whole new version of a table (a dimension history,
-  the mark table) into its own folder and then records it in a small
-  append-only manifest.  Readers follow the manifest, so a run that dies
-  before recording leaves the previous version in force.
+  the mark table) into its own numbered folder.  A version counts once its
+  write has committed (Spark's ``_SUCCESS`` marker); readers take the
+  highest committed version, so a run that dies mid-write leaves the
+  previous version in force.  Finding it is a file listing, not a job.
 * ``write_batches`` writes rows partitioned by a batch column with dynamic
   partition overwrite: retrying a batch replaces exactly that batch's
   partition, which makes fact and staging loads idempotent.
@@ -18,20 +19,13 @@ tables, so a job can start from an existing warehouse state.
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_MANIFEST = "_manifest"
-_MANIFEST_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("written_at", T.TimestampNTZType()),
-])
+_VERSION = re.compile(r"^v(\d{8})(\.dropped)?$")
+_TAGGED = re.compile(r"^tag=(\d{12})$")
 
 
 class WarehouseStore:
@@ -46,43 +40,40 @@ class WarehouseStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+    def _committed_children(self, name: str, pattern: re.Pattern) -> list[tuple[int, str, bool]]:
+        """(number, path, dropped) of committed version folders of ``name``."""
+        fs, hpath, jvm = self._fs(self.path(name))
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for status in fs.listStatus(hpath):
+            child = status.getPath()
+            m = pattern.match(child.getName())
+            if not m:
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
+                dropped = bool(m.groups()[1]) if len(m.groups()) > 1 else False
+                out.append((int(m.group(1)), child.toString(), dropped))
+        return sorted(out)
+
     def _read_parquet(self, path: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(path)
         except AnalysisException:
             return None
 
-    # --------------------------------------------------------- manifest
-    def _manifest(self) -> DataFrame | None:
-        return self._read_parquet(self.path(_MANIFEST))
-
-    def _latest(self, name: str):
-        m = self._manifest()
-        if m is None:
-            return None
-        row = (m.where(F.col("table_name") == name)
-                .orderBy(F.col("seq").desc()).select("path", "seq").first())
-        return row
-
-    def _next_seq(self) -> int:
-        m = self._manifest()
-        if m is None:
-            return 1
-        top = m.agg(F.max("seq")).first()[0]
-        return (top or 0) + 1
-
-    def _record(self, name: str, path: str | None) -> None:
-        seq = self._next_seq()
-        row = [(name, path, seq, dt.datetime.now().replace(microsecond=0))]
-        (self.spark.createDataFrame(row, _MANIFEST_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self.path(_MANIFEST)))
-
     # ------------------------------------------------------------ reads
     def read(self, name: str) -> DataFrame | None:
         """Current version of a replaced table, or the seed table, or None."""
-        latest = self._latest(name)
-        if latest is not None:
-            return None if latest["path"] is None else self.spark.read.parquet(latest["path"])
+        versions = self._committed_children(name, _VERSION)
+        if versions:
+            _, path, dropped = versions[-1]
+            return None if dropped else self.spark.read.parquet(path)
         return self.read_seed(name)
 
     def read_seed(self, name: str) -> DataFrame | None:
@@ -101,18 +92,43 @@ class WarehouseStore:
             return empty.limit(0)
         return got
 
+    def read_before(self, name: str, tag: int) -> DataFrame | None:
+        """The version written by the latest step before ``tag``; else the seed table."""
+        tagged = [v for v in self._committed_children(name, _TAGGED) if v[0] < tag]
+        if tagged:
+            return self.spark.read.parquet(tagged[-1][1])
+        return self.read_seed(name)
+
     # ----------------------------------------------------------- writes
+    def _next_version(self, name: str) -> int:
+        fs, hpath, _ = self._fs(self.path(name))
+        if not fs.exists(hpath):
+            return 1
+        nums = [int(m.group(1)) for m in (_VERSION.match(s.getPath().getName()) for s in fs.listStatus(hpath)) if m]
+        return max(nums, default=0) + 1
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write a new version of ``name`` and make it current."""
-        seq = self._next_seq()
-        path = f"{self.path(name)}/v{seq:08d}"
+        path = f"{self.path(name)}/v{self._next_version(name):08d}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def replace_tagged(self, name: str, df: DataFrame, tag: int) -> DataFrame:
+        """Write the version of ``name`` produced by step ``tag`` (a streaming batch id).
+
+        Rewriting the same tag replaces that version, so a replayed step is
+        idempotent.
+        """
+        path = f"{self.path(name)}/tag={tag:012d}"
         df.write.mode("overwrite").parquet(path)
-        self._record(name, path)
         return self.spark.read.parquet(path)
 
     def drop(self, name: str) -> None:
         """Retire a table: later reads see no version and no seed."""
-        self._record(name, None)
+        fs, _, jvm = self._fs(self.path(name))
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v{self._next_version(name):08d}.dropped")
+        fs.mkdirs(marker)
+        fs.create(jvm.org.apache.hadoop.fs.Path(marker, "_SUCCESS")).close()
 
     def write_batches(self, name: str, df: DataFrame, batch_col: str) -> None:
         """Write rows partitioned by ``batch_col``; rewriting a batch replaces it."""
