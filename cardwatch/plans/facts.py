@@ -318,6 +318,12 @@ FROM p JOIN b ON b.file_date = p.file_date JOIN st ON st.i = b.i - 1
 WHERE p.transaction_date > st.mark
 """)
 
+FRESH_DELIVERY_ROWS_SQL = _PARSED_LINES_SQL + """
+SELECT file_name, line_no, transaction_id, transaction_date, amount, card_num, operation_type,
+       operation_result, terminal_id, file_date AS stage_dt
+FROM k WHERE status = 'ok' AND transaction_date > """ + _TXN_MARK_SQL + """
+"""
+
 PENDING_FILES_SQL = """
 WITH n AS (SELECT file_name FROM card_txns UNION SELECT file_name FROM txn_lines),
 d AS (SELECT file_name,

@@ -4,12 +4,18 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers must import the package whatever folder pytest runs from.
+    os.environ["PYTHONPATH"] = os.pathsep.join(
+        [REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
     builder = (SparkSession.builder.master("local[8]").appName("cardwatch-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
@@ -22,10 +28,10 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sf001():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def smoke_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def odd():
+def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
