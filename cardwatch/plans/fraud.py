@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import expired, full_name, shift_seconds, strip_key, ts_lit
@@ -110,6 +110,32 @@ def city_hits(rows: DataFrame, first_visit_only: bool = True, order=None,
     return seq.where(hit)
 
 
+IDENTITY_ORDER = ["c_effective_from", "a_effective_from", "h_effective_from", "h_passport_num", "h_phone"]
+TERMINAL_ROW_ORDER = ["transaction_date", "transaction_id", "t_effective_from", "t_terminal_city"]
+
+
+def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame) -> DataFrame:
+    """Rule 3 hits with their identity, sequencing operation x terminal rows only.
+
+    Each operation has one row per valid terminal version and, after the
+    identity join, one per identity combination.  Combinations of one
+    terminal row are adjacent in the sequence and repeat its city, so only
+    the first of them can alert.  The sequence therefore runs on the narrow
+    operation x terminal rows, and each hit takes its first identity
+    combination (by version starts, then passport and phone).  This is the
+    same result as sequencing the full identity rows, with a window over a
+    fraction of the bytes.
+    """
+    rows = with_terminal_city(txns.select("transaction_id", "transaction_date", "card_num", "terminal_id"),
+                              terminals)
+    hits = city_hits(rows, True, TERMINAL_ROW_ORDER)
+    hits = hits.select("transaction_id", "transaction_date", "card_num", "t_terminal_city",
+                       "t_effective_from").withColumn("_hit", F.monotonically_increasing_id())
+    combos = attach_identity(hits, chain)
+    first = Window.partitionBy("_hit").orderBy(*[F.col(c).asc_nulls_first() for c in IDENTITY_ORDER])
+    return combos.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", "_hit")
+
+
 def city_alerts(rows: DataFrame, report_dt, first_visit_only: bool = True) -> DataFrame:
     """Rule 3 over operations that carry a city and an identity."""
     return alert_rows(city_hits(rows, first_visit_only), 3, report_dt)
@@ -153,9 +179,21 @@ class ReportInputs:
         self.blacklist_rows = read_table(spark, folder, "blacklist_rows")
         self.report_dt = report_dt if report_dt is not None else report_time(spark, folder)
 
-    def chain(self, with_blocks: bool = False) -> DataFrame:
-        entries = blacklist_entries(self.blacklist_rows) if with_blocks else None
-        return identity_chain(self.cards, self.accounts, self.holders, entries)
+        self._chain = None
+        self._identity = None
+
+    def chain(self) -> DataFrame:
+        """The card -> account -> holder chain with each holder version's block days."""
+        if self._chain is None:
+            self._chain = identity_chain(self.cards, self.accounts, self.holders,
+                                         blacklist_entries(self.blacklist_rows))
+        return self._chain
+
+    def identity(self) -> DataFrame:
+        """Every operation with its chain rows; shared by rules 1 to 3."""
+        if self._identity is None:
+            self._identity = attach_identity(self.txns, self.chain())
+        return self._identity
 
     def first_blocks(self) -> DataFrame:
         return (blacklist_entries(self.blacklist_rows).groupBy("passport_num")
@@ -177,12 +215,11 @@ def rule_alerts(inp: ReportInputs, rule: int, corrected: bool = False) -> DataFr
         hits = probing_hits(txns).select(*TXN_COLS)
         return alert_rows(live_identity(hits, inp.cards, inp.accounts, inp.holders), 4, inp.report_dt)
     if rule in (1, 2):
-        ident = attach_identity(txns, inp.chain(with_blocks=True))
+        ident = inp.identity()
         return (passport_alerts(ident, inp.report_dt) if rule == 1
                 else agreement_alerts(ident, inp.report_dt))
     if rule == 3:
-        rows = attach_identity(with_terminal_city(txns, inp.terminals), inp.chain())
-        return city_alerts(rows, inp.report_dt)
+        return alert_rows(city_hits_narrow(txns, inp.terminals, inp.chain()), 3, inp.report_dt)
     hits = probing_hits(txns).select(*TXN_COLS)
     return alert_rows(attach_identity(hits, inp.chain()), 4, inp.report_dt)
 
@@ -250,7 +287,9 @@ def append_report(store: WarehouseStore, inp: ReportInputs, corrected: bool = Fa
     returned (read back from what was written).
     """
     existing = store.read_files(name)
-    added = new_report_rows(all_alerts(inp, corrected), existing, corrected).checkpoint()
+    # The rules run once: their alerts (report-sized) are written, then merged.
+    candidates = store.replace(f"{name}_candidates", all_alerts(inp, corrected))
+    added = store.replace(f"{name}_added", new_report_rows(candidates, existing, corrected))
     store.append(name, added)
     return added
 

@@ -40,17 +40,20 @@ def blacklist_entries(blacklist_rows: DataFrame) -> DataFrame:
 
 
 def holders_with_blocks(holders: DataFrame, entries: DataFrame) -> DataFrame:
-    """Holder versions (prefixed ``h_``) with the sorted block days inside each version."""
+    """Holder versions (prefixed ``h_``) with the sorted block days inside each version.
+
+    Block days are gathered per distinct (passport, validity interval) and
+    joined back, so repeated holder rows keep their multiplicity.
+    """
     h = prefixed(holders, "client_id", "h", HOLDER_COLS, strip=False)
-    h = h.withColumn("h_row", F.monotonically_increasing_id())
+    spans = h.select("h_passport_num", "h_effective_from", "h_effective_to").distinct()
     e = entries.select(F.col("passport_num").alias("e_passport"), F.col("block_date").alias("e_block"))
-    joined = h.join(e, (F.col("h_passport_num") == F.col("e_passport"))
-                    & (F.col("e_block") >= F.col("h_effective_from"))
-                    & (F.col("e_block") <= F.col("h_effective_to")), "left")
-    cols = [c for c in h.columns]
-    return (joined.groupBy(*cols)
-            .agg(F.array_sort(F.collect_list("e_block")).alias("h_blocks"))
-            .drop("h_row"))
+    blocks = (spans.join(e, (F.col("h_passport_num") == F.col("e_passport"))
+                         & (F.col("e_block") >= F.col("h_effective_from"))
+                         & (F.col("e_block") <= F.col("h_effective_to")))
+                   .groupBy("h_passport_num", "h_effective_from", "h_effective_to")
+                   .agg(F.array_sort(F.collect_list("e_block")).alias("h_blocks")))
+    return h.join(blocks, ["h_passport_num", "h_effective_from", "h_effective_to"], "left")
 
 
 def identity_chain(cards: DataFrame, accounts: DataFrame, holders: DataFrame,

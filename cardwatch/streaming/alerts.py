@@ -73,7 +73,7 @@ def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int
     alerts4 = alert_rows(attach_identity(hits, inp.chain()), 4, inp.report_dt)
 
     # Rule 3 over the card's carried last row plus the batch's rows with city and identity.
-    combos = attach_identity(with_terminal_city(fresh, inp.terminals), inp.chain()).withColumn(_EPOCH, F.lit(1))
+    combos = with_terminal_city(attach_identity(fresh, inp.chain()), inp.terminals).withColumn(_EPOCH, F.lit(1))
     rows3 = combos
     if last_city is not None:
         rows3 = last_city.withColumn(_EPOCH, F.lit(0)).unionByName(combos, allowMissingColumns=True)
