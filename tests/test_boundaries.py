@@ -228,3 +228,16 @@ def test_vanished_card_gets_tombstone(spark):
     assert ("0000000000000005", OPEN, "N") not in out  # created before the mark: not in the delta
     assert dt.datetime(2024, 4, 1) == [r for r in dimensions.load_dim_cards(spark, folder).collect()
                                        if r["deleted_flg"] == "Y"][0]["effective_from"]
+
+
+def test_cumulative_blacklist_loads_each_entry_once(spark):
+    # Weekly cumulative deliveries: each repeats every earlier entry, one with a time of day.
+    first = [(T(2024, 1, 8), T(2024, 1, 3, 15, 30), "3333 000003 "), (T(2024, 1, 8), T(2024, 1, 5), "4444 000004")]
+    second = [(T(2024, 1, 15), d, p) for _, d, p in first] + [(T(2024, 1, 15), T(2024, 1, 12), "5555 000005"),
+                                                              (T(2024, 1, 15), T(2024, 1, 12), "5555 000005")]
+    folder = bank(spark, blacklist_rows=first + second,
+                  load_marks=[("WAREHOUSE", "PASSPORT_BLACKLIST", T(2024, 1, 1))])
+    got = sorted((r["passport_num"], r["block_date"], r["stage_dt"])
+                 for r in facts.load_fact_blacklist(spark, folder).collect())
+    assert got == [("3333 000003", T(2024, 1, 3), T(2024, 1, 8)), ("4444 000004", T(2024, 1, 5), T(2024, 1, 8)),
+                   ("5555 000005", T(2024, 1, 12), T(2024, 1, 15)), ("5555 000005", T(2024, 1, 12), T(2024, 1, 15))]
