@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from cardwatch.operators.history import delta_rows
 from cardwatch.operators.marks import rows_past_marks
 from cardwatch.plans.dimensions import RUN_TS, key_snapshot_of, record_marks
 from cardwatch.session import new_run_dir
-from cardwatch.sources.delimited import parsed_rows, rejected_lines, with_file_date
+from cardwatch.sources.delimited import classify_lines, parsed_rows, rejected_lines, with_file_date
 from cardwatch.sources.deliveries import oldest_delivery, pending_deliveries
 from cardwatch.sources.store import WarehouseStore
 from cardwatch.specs import CARDS, CLIENTS, TRANSACTIONS, TXN_FIELDS
@@ -37,9 +38,11 @@ def batch_label(c: str):
 
 # ------------------------------------------------------------ transactions
 
-def transaction_batches(lines: DataFrame, fact: DataFrame, mark: dt.datetime):
-    """(rows to append with stage_dt and file_name, per-batch marks) for pending lines."""
-    rows = with_file_date(parsed_rows(lines))
+def transaction_batches(rows: DataFrame, fact: DataFrame, mark: dt.datetime):
+    """(rows to append with stage_dt and file_name, per-batch marks) for parsed delivery rows.
+
+    ``rows`` are parsed data lines with ``file_date``.
+    """
     fact_max = fact.agg(F.max("transaction_date")).first()[0]
     kept, th = rows_past_marks(rows, "file_date", "transaction_date", mark, fact_max)
     out = kept.select(*TXN_FIELDS, F.col("file_date").alias("stage_dt"), "file_name")
@@ -51,25 +54,31 @@ def load_transactions(store: WarehouseStore, folder: str,
                       lines: DataFrame | None = None) -> tuple[DataFrame, dt.datetime]:
     """Load the pending transaction lines into the fact; returns (appended rows, new mark).
 
-    Writes the quarantine of rejected lines, the fact rows by batch, the
-    per-batch marks and the archive log, in that order.  ``after_write`` is
-    called between the fact write and the mark writes.
+    Lines are parsed once (kept in memory or on local disk for the run) and
+    feed the quarantine of rejected lines, the fact rows by batch, the
+    per-batch marks and the archive log, written in that order.
+    ``after_write`` is called between the fact write and the mark writes.
     """
     spark = store.spark
     mark = stored_mark(store.read("load_marks"), TRANSACTIONS.table)
     lines = lines if lines is not None else read_table(spark, folder, "txn_lines")
     fact = full_fact(store)
-    store.write_batches("txn_line_rejects",
-                        with_file_date(rejected_lines(lines)).withColumn("batch", batch_label("file_date"))
-                        .drop("file_date"), "batch")
-    out, th = transaction_batches(lines, fact, mark)
+    classified = with_file_date(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = (classified.where(F.col("status").isin("fields", "value"))
+               .select("file_name", "line_no", "line", F.col("status").alias("reason"),
+                       batch_label("file_date").alias("batch")))
+    store.write_batches("txn_line_rejects", rejects, "batch")
+    parsed = classified.where(F.col("status") == "ok").select("file_name", "line_no", *TXN_FIELDS, "file_date")
+    out, th = transaction_batches(parsed, fact, mark)
     store.write_batches("fact_transactions", out.withColumn("batch", batch_label("stage_dt")), "batch")
     if after_write is not None:
         after_write()
     th = th.checkpoint()
     store.write_batches("transactions_batch_marks", th.withColumn("batch", batch_label("file_date")), "batch")
-    archived = with_file_date(lines.select("file_name").distinct()).withColumn("archived_at", ts_lit(RUN_TS))
+    archived = (classified.select("file_name", "file_date").distinct()
+                .withColumn("archived_at", ts_lit(RUN_TS)))
     store.write_batches("transactions_archive", archived.withColumn("batch", batch_label("file_date")), "batch")
+    classified.unpersist()
     top = th.agg(F.max("mark_after")).first()[0]
     new_mark = max(mark, top) if top is not None else mark
     written = store.read_files("fact_transactions", out.withColumn("batch", F.lit("")))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import expired, full_name, shift_seconds, strip_key, ts_lit
-from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows
+from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows, release_persisted
 from cardwatch.operators.temporal import as_of_join, prefixed
 from cardwatch.plans.identity import (attach_identity, blacklist_entries, identity_chain,
                                       live_identity)
@@ -129,11 +129,12 @@ def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame) ->
     rows = with_terminal_city(txns.select("transaction_id", "transaction_date", "card_num", "terminal_id"),
                               terminals)
     hits = city_hits(rows, True, TERMINAL_ROW_ORDER)
-    hits = hits.select("transaction_id", "transaction_date", "card_num", "t_terminal_city",
-                       "t_effective_from").withColumn("_hit", F.monotonically_increasing_id())
-    combos = attach_identity(hits, chain)
-    first = Window.partitionBy("_hit").orderBy(*[F.col(c).asc_nulls_first() for c in IDENTITY_ORDER])
-    return combos.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n", "_hit")
+    # A hit is identified by its own columns: two equal operation rows are
+    # copies, and of adjacent copies only the first can alert.
+    hit_cols = ["transaction_id", "transaction_date", "card_num", "t_terminal_city", "t_effective_from"]
+    combos = attach_identity(hits.select(*hit_cols), chain)
+    first = Window.partitionBy(*hit_cols).orderBy(*[F.col(c).asc_nulls_first() for c in IDENTITY_ORDER])
+    return combos.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
 
 def city_alerts(rows: DataFrame, report_dt, first_visit_only: bool = True) -> DataFrame:
@@ -289,6 +290,7 @@ def append_report(store: WarehouseStore, inp: ReportInputs, corrected: bool = Fa
     existing = store.read_files(name)
     # The rules run once: their alerts (report-sized) are written, then merged.
     candidates = store.replace(f"{name}_candidates", all_alerts(inp, corrected))
+    release_persisted()
     added = store.replace(f"{name}_added", new_report_rows(candidates, existing, corrected))
     store.append(name, added)
     return added
