@@ -159,8 +159,9 @@ def snapshot_calendar(snaps: DataFrame, date_col: str = "file_date") -> DataFram
                  .select("d", F.lag("d").over(w).alias("prev_d"), F.lead("d").over(w).alias("next_d")))
 
 
-def snapshot_backfill(snaps: DataFrame, spec: DimensionSpec, date_col: str = "file_date") -> DataFrame:
-    """The history that applying every snapshot date in order to an empty history gives.
+def snapshot_backfill(snaps: DataFrame, spec: DimensionSpec, date_col: str = "file_date",
+                      hist: DataFrame | None = None, after: dt.datetime | None = None) -> DataFrame:
+    """The history that applying every snapshot date in order gives.
 
     A key's first version starts at the first date listing it once; a change
     of attributes starts a version at that date; the first later date that
@@ -168,9 +169,32 @@ def snapshot_backfill(snaps: DataFrame, spec: DimensionSpec, date_col: str = "fi
     deletion marker, after which the key gains nothing.  A key listed twice
     on a date counts as present but changes nothing that date.  All of this
     is computed with per-key windows (bounded by the number of dates).
+
+    With ``hist`` and ``after`` (the stored mark), the snapshots dated after
+    the mark continue an existing history: each key's open live version acts
+    as a listing at the mark, keys whose history has no open live version
+    gain nothing, and untouched versions pass through.  The existing history
+    must hold at most one open live version per key.
     """
-    listing = snapshot_listing(snaps, spec, date_col)
+    if after is not None:
+        snaps = snaps.where(F.col(date_col) > ts_lit(after))
+    listing = snapshot_listing(snaps, spec, date_col).withColumn("seed_from", F.lit(None).cast("timestamp_ntz"))
     cal = snapshot_calendar(snaps, date_col)
+    passthrough = None
+    if hist is not None:
+        h = with_key(hist.select(*spec.history_columns), spec.key)
+        open_live = h.where(is_open_live())
+        frozen = h.select(K).distinct().join(open_live.select(K), K, "left_anti")
+        listing = listing.join(frozen, K, "left_anti")
+        seeds = open_live.select(K, ts_lit(after).alias("d"), F.lit(1).cast("long").alias("n"),
+                                 F.col(spec.key).alias("raw_key"),
+                                 F.struct(*[F.col(c) for c in spec.tracked]).alias("a"),
+                                 F.col("effective_from").alias("seed_from"))
+        listing = listing.unionByName(seeds)
+        first_date = cal.agg(F.min("d")).first()[0]
+        cal = cal.unionByName(cal.sparkSession.createDataFrame(
+            [(after, None, first_date)], "d timestamp_ntz, prev_d timestamp_ntz, next_d timestamp_ntz"))
+        passthrough = h.where(~is_open_live()).select(*spec.history_columns)
     wk = Window.partitionBy(K).orderBy("d")
     rows = listing.join(cal.select("d", "next_d"), "d")
     start = F.min(F.when(F.col("n") == 1, F.col("d"))).over(Window.partitionBy(K))
@@ -190,13 +214,21 @@ def snapshot_backfill(snaps: DataFrame, spec: DimensionSpec, date_col: str = "fi
             .otherwise(ts_lit(OPEN_END))
     key_out = strip_key("raw_key") if spec.trim_key_output else F.col("raw_key")
     versions = starts.select(key_out.alias(spec.key), *[F.col("a")[c].alias(c) for c in spec.tracked],
-                             F.col("d").alias("effective_from"), ends.alias("effective_to"),
+                             F.coalesce("seed_from", "d").alias("effective_from"), ends.alias("effective_to"),
                              F.lit("N").alias("deleted_flg"))
     last = starts.where(F.col("next_start").isNull() & F.col("gap").isNotNull())
     tombs = last.select(key_out.alias(spec.key), *[F.col("a")[c].alias(c) for c in spec.tracked],
                         F.col("gap").alias("effective_from"), ts_lit(OPEN_END).alias("effective_to"),
                         F.lit("Y").alias("deleted_flg"))
-    return versions.unionByName(tombs)
+    out = versions.unionByName(tombs)
+    return out if passthrough is None else passthrough.unionByName(out)
+
+
+def max_open_versions(hist: DataFrame, key: str) -> int:
+    """The largest number of open live versions any key has (0 for none)."""
+    top = (with_key(hist, key).where(is_open_live()).groupBy(K).count()
+           .agg(F.max("count")).first()[0])
+    return top or 0
 
 
 def snapshot_changes(snaps: DataFrame, spec: DimensionSpec, date_col: str = "file_date") -> DataFrame:

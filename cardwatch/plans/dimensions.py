@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import changed_attributes, strip_key, ts_lit
 from cardwatch.operators.history import (K, delta_rows, history_problems, latest_per_key, live_keys,
-                                         scd2_apply, snapshot_backfill, snapshot_changes,
-                                         split_repeated, with_key)
+                                         max_open_versions, scd2_apply, snapshot_backfill,
+                                         snapshot_changes, snapshot_listing, split_repeated, with_key)
 from cardwatch.operators.temporal import open_versions, versions_at
 from cardwatch.session import new_run_dir
 from cardwatch.sources.store import WarehouseStore
@@ -124,7 +124,30 @@ def apply_snapshot(hist: DataFrame, day_rows: DataFrame, day: dt.datetime,
 
 def load_snapshots(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
                    spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
-    """Apply every snapshot date after ``after`` in date order; returns (history, mark)."""
+    """Apply every snapshot date after ``after`` in date order; returns (history, mark).
+
+    When no key has more than one open live version, all pending dates are
+    applied in one windowed pass; otherwise date by date, writing each
+    step's history before the next.
+    """
+    hist = store.read(spec.history)
+    pending = snaps.where(F.col("file_date") > ts_lit(after))
+    last = pending.agg(F.max("file_date")).first()[0]
+    if last is None:
+        return hist, after
+    if max_open_versions(hist, spec.key) <= 1:
+        listing = snapshot_listing(pending, spec)
+        store.append(f"{spec.history}_quarantine",
+                     pending.join(listing.where(F.col("n") > 1).select(F.col(K).alias("_q"), F.col("d").alias("_qd")),
+                                  (strip_key(spec.key) == F.col("_q")) & (F.col("file_date") == F.col("_qd")),
+                                  "left_semi"))
+        return store.replace(spec.history, snapshot_backfill(pending, spec, hist=hist, after=after)), last
+    return load_snapshots_stepwise(store, snaps, after, spec)
+
+
+def load_snapshots_stepwise(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
+                            spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
+    """Apply every snapshot date after ``after`` one at a time, in date order."""
     mark = after
     hist = store.read(spec.history)
     for day in snapshot_dates(snaps, after):

@@ -71,3 +71,33 @@ def test_mark_filter_reaches_scan(spark, smoke_dir):
     src = spark.read.parquet(f"{smoke_dir}/card_src.parquet")
     plan = _plan(delta_rows(src, CARDS, dt.datetime(2024, 3, 24)))
     assert "PushedFilters: [Or(" in plan
+
+
+def test_one_pass_snapshots_equal_stepwise(spark):
+    # Made-up terminals: random presence, duplicates, NULL cities, and an existing history.
+    from cardwatch.plans.dimensions import load_snapshots, load_snapshots_stepwise
+    from cardwatch.session import new_run_dir
+    from cardwatch.sources.store import WarehouseStore
+    from tests.builders import OPEN, T, bank
+    from tests.helpers import rows_of_spark
+    rnd = random.Random(7)
+    snaps = []
+    for d in range(2, 12):
+        for k in range(12):
+            if rnd.random() < 0.75:
+                city = rnd.choice(["A", "B", None])
+                for _ in range(2 if rnd.random() < 0.1 else 1):
+                    snaps.append((T(2024, 1, d), f"T{k:04d}", "POS", city, "addr"))
+    hist = [("T0000", "POS", "A", "addr", T(2023, 5, 1), OPEN, "N"),
+            ("T0001", "POS", "B", "addr", T(2023, 5, 1), T(2023, 6, 1), "N"),
+            ("T0001", "POS", "B", "addr", T(2023, 6, 1, 0, 0, 1), OPEN, "Y"),
+            ("T0002", "ATM", None, "addr", T(2023, 5, 1), OPEN, "N")]
+    folder = bank(spark, terminal_snap=snaps, terminal_hist=hist,
+                  load_marks=[("WAREHOUSE", "TERMINALS", T(2024, 1, 1))])
+    snap_df = spark.read.parquet(f"{folder}/terminal_snap.parquet")
+    a = WarehouseStore(spark, new_run_dir(spark, "one-pass"), seed_folder=folder)
+    b = WarehouseStore(spark, new_run_dir(spark, "stepwise"), seed_folder=folder)
+    got, mark_a = load_snapshots(a, snap_df, T(2024, 1, 1))
+    want, mark_b = load_snapshots_stepwise(b, snap_df, T(2024, 1, 1))
+    assert mark_a == mark_b == T(2024, 1, 11)
+    assert rows_of_spark(got) == rows_of_spark(want)
