@@ -9,9 +9,9 @@ precede it.  The carry is computed from at most ``depth`` rows per slice, so
 its size is bounded by ``depth`` times the number of (key, slice) pairs and
 no task ever holds more than one slice of one key.
 
-The per-slice frame feeds both the carry and the final join, so it is
-persisted (memory, spilling to disk) instead of being recomputed from the
-scan for each branch; blocks lost with an executor are rebuilt from lineage.
+The per-slice frame feeds both the carry and the final join.  It is not
+cached: re-reading the pruned input is about as costly as writing a cache of
+it, and nothing is left held in executor memory after the job.
 
 Counting operators use partial (map-side) aggregation per slice and a running
 sum over slices instead of one window over the whole key.
@@ -21,25 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PERSISTED: list[DataFrame] = []
-
-
-def _persist(df: DataFrame) -> DataFrame:
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _PERSISTED.append(out)
-    return out
-
-
-def release_persisted() -> None:
-    """Drop the frames these operators persisted; call once their results are written."""
-    while _PERSISTED:
-        _PERSISTED.pop().unpersist()
-
-
 _KEY = "_sq_key"
 _SLICE = "_sq_slice"
 _POS = "_sq_pos"
@@ -64,12 +48,12 @@ def previous_rows(df: DataFrame, key: Column, order: Sequence[Column | str],
     vcols = {f"_sv_{n}": c for n, c in values.items()}
     d = df.withColumns({_KEY: key, _SLICE: slice_by, **vcols})
     w = Window.partitionBy(_KEY, _SLICE).orderBy(*order)
-    d = _persist(d.withColumns({
+    d = d.withColumns({
         _POS: F.row_number().over(w),
         _LEN: F.count(F.lit(1)).over(Window.partitionBy(_KEY, _SLICE)),
         **{f"_in_{n}_{i}": F.lag(f"_sv_{n}", i).over(w)
            for n in names for i in range(1, depth + 1)},
-    }))
+    })
 
     # The last `depth` rows of every slice, chained across slices of the key.
     tails = d.where(F.col(_POS) > F.col(_LEN) - depth).select(
@@ -122,7 +106,7 @@ def running_number(df: DataFrame, keys: Mapping[str, Column], order: Sequence[Co
     gnames = list(gk)
     d = df.withColumns({**gk, _SLICE: slice_by})
     w = Window.partitionBy(*gnames, _SLICE).orderBy(*order)
-    d = _persist(d.withColumn(_POS, F.row_number().over(w)))
+    d = d.withColumn(_POS, F.row_number().over(w))
     counts = d.groupBy(*gnames, _SLICE).agg(F.count(F.lit(1)).alias("_sq_n"))
     before = Window.partitionBy(*gnames).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*gnames, _SLICE,
@@ -141,7 +125,7 @@ def first_in_group(df: DataFrame, keys: Mapping[str, Column], order: Sequence[st
     """
     gk = _null_safe_keys(keys)
     gnames = list(gk)
-    d = _persist(df.withColumns(gk))
+    d = df.withColumns(gk)
     firsts = d.groupBy(*gnames).agg(F.min(F.struct(*order)).alias("_sq_first"))
     out = d.join(firsts, gnames, "left")
     out = out.withColumn(name, F.struct(*order).eqNullSafe(F.col("_sq_first")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key
-from cardwatch.operators.sequences import day_slice, release_persisted
+from cardwatch.operators.sequences import day_slice
 from cardwatch.plans.fraud import (CITY_ORDER, TXN_COLS, ReportInputs, alert_rows, city_hits,
                                    new_report_rows, probing_hits, rule_alerts, with_terminal_city)
 from cardwatch.plans.identity import attach_identity
@@ -127,8 +127,7 @@ def stream_sequences(store: WarehouseStore, folder: str, landing: str, checkpoin
                             "batch_id")
         _write_state(store, batch_id, state)
         fresh.unpersist()
-        release_persisted()
-
+    
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
 
 
@@ -149,6 +148,5 @@ def stream_report(store: WarehouseStore, folder: str, landing: str, checkpoint:
         store.write_batches("stream_fraud_report", _with_batch(added, batch_id), "batch_id")
         _write_state(store, batch_id, state)
         fresh.unpersist()
-        release_persisted()
-
+    
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
