@@ -80,8 +80,10 @@ def with_terminal_city(txns: DataFrame, terminals: DataFrame) -> DataFrame:
                       "t_effective_from", "t_effective_to")
 
 
-CITY_ORDER = ["transaction_date", "transaction_id", "t_effective_from", "c_effective_from",
-              "a_effective_from", "h_effective_from", "t_terminal_city", "h_passport_num",
+# Rows tied on (time, id) are ordered by terminal version and city first, so
+# the identity combinations of one terminal row stay adjacent.
+CITY_ORDER = ["transaction_date", "transaction_id", "t_effective_from", "t_terminal_city",
+              "c_effective_from", "a_effective_from", "h_effective_from", "h_passport_num",
               "h_phone"]
 
 
@@ -114,7 +116,8 @@ IDENTITY_ORDER = ["c_effective_from", "a_effective_from", "h_effective_from", "h
 TERMINAL_ROW_ORDER = ["transaction_date", "transaction_id", "t_effective_from", "t_terminal_city"]
 
 
-def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame) -> DataFrame:
+def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame | None = None,
+                     attach=None, first_visit_only: bool = True) -> DataFrame:
     """Rule 3 hits with their identity, sequencing operation x terminal rows only.
 
     Each operation has one row per valid terminal version and, after the
@@ -128,11 +131,12 @@ def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame) ->
     """
     rows = with_terminal_city(txns.select("transaction_id", "transaction_date", "card_num", "terminal_id"),
                               terminals)
-    hits = city_hits(rows, True, TERMINAL_ROW_ORDER)
+    hits = city_hits(rows, first_visit_only, TERMINAL_ROW_ORDER)
     # A hit is identified by its own columns: two equal operation rows are
     # copies, and of adjacent copies only the first can alert.
     hit_cols = ["transaction_id", "transaction_date", "card_num", "t_terminal_city", "t_effective_from"]
-    combos = attach_identity(hits.select(*hit_cols), chain)
+    attach = attach or (lambda df: attach_identity(df, chain))
+    combos = attach(hits.select(*hit_cols))
     first = Window.partitionBy(*hit_cols).orderBy(*[F.col(c).asc_nulls_first() for c in IDENTITY_ORDER])
     return combos.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
@@ -182,6 +186,7 @@ class ReportInputs:
 
         self._chain = None
         self._identity = None
+        self._live = None
 
     def chain(self) -> DataFrame:
         """The card -> account -> holder chain with each holder version's block days."""
@@ -190,6 +195,12 @@ class ReportInputs:
                                          blacklist_entries(self.blacklist_rows))
         return self._chain
 
+    def live_identity(self) -> DataFrame:
+        """Every operation with the live versions valid at its time; shared by corrected rules 1 and 2."""
+        if self._live is None:
+            self._live = live_identity(self.txns, self.cards, self.accounts, self.holders, self.first_blocks())
+        return self._live
+
     def identity(self) -> DataFrame:
         """Every operation with its chain rows; shared by rules 1 to 3."""
         if self._identity is None:
@@ -206,13 +217,15 @@ def rule_alerts(inp: ReportInputs, rule: int, corrected: bool = False) -> DataFr
     txns = inp.txns
     if corrected:
         if rule in (1, 2):
-            ident = live_identity(txns, inp.cards, inp.accounts, inp.holders, inp.first_blocks())
+            ident = inp.live_identity()
             return (passport_alerts(ident, inp.report_dt, corrected=True) if rule == 1
                     else agreement_alerts(ident, inp.report_dt))
         if rule == 3:
             live_terms = inp.terminals.where(F.col("deleted_flg") == "N")
-            rows = live_identity(with_terminal_city(txns, live_terms), inp.cards, inp.accounts, inp.holders)
-            return city_alerts(rows, inp.report_dt, first_visit_only=False)
+            hits = city_hits_narrow(
+                txns, live_terms, attach=lambda df: live_identity(df, inp.cards, inp.accounts, inp.holders),
+                first_visit_only=False)
+            return alert_rows(hits, 3, inp.report_dt)
         hits = probing_hits(txns).select(*TXN_COLS)
         return alert_rows(live_identity(hits, inp.cards, inp.accounts, inp.holders), 4, inp.report_dt)
     if rule in (1, 2):
@@ -371,7 +384,7 @@ s AS (
          row_number() OVER w AS pos
   FROM r
   WINDOW w AS (PARTITION BY card ORDER BY transaction_date, transaction_id, t_from NULLS FIRST,
-               c_from NULLS FIRST, a_from NULLS FIRST, h_from NULLS FIRST, city NULLS FIRST,
+               city NULLS FIRST, c_from NULLS FIRST, a_from NULLS FIRST, h_from NULLS FIRST,
                passport_num NULLS FIRST, phone NULLS FIRST)),
 s2 AS (SELECT *, min(pos) OVER (PARTITION BY card, city) AS first_pos FROM s)
 SELECT transaction_date AS event_dt, passport_num AS passport, fio, phone,
