@@ -290,3 +290,16 @@ def latest_per_key(src: DataFrame, key: str, order: Sequence[Column], columns: S
                           *[F.col(c).alias(c) for c in columns])).alias("_best")
     agg = src.groupBy(strip_key(key).alias(K)).agg(best)
     return agg.select(*[(F.col(K) if c == key else F.col("_best")[c]).alias(c) for c in columns])
+
+
+def rows_not_in(df: DataFrame, col: Column, keys: DataFrame, key_col: str) -> DataFrame:
+    """SQL ``col NOT IN (keys)``: null-aware, unlike a plain anti join.
+
+    A NULL among the keys empties the result, and rows whose own value is
+    NULL never qualify.  The NULL test reads at most one key row, so the
+    frame broadcast for it holds at most one row.
+    """
+    present = keys.select(F.col(key_col).alias("_nk")).where(F.col("_nk").isNotNull())
+    candidates = df.where(col.isNotNull()).join(present, col == F.col("_nk"), "left_anti")
+    any_null = keys.where(F.col(key_col).isNull()).limit(1).select(F.lit(1).alias("_null_key"))
+    return candidates.join(F.broadcast(any_null), how="left_anti")

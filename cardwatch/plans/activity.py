@@ -58,7 +58,7 @@ def visit_number(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("t_terminal_city").alias("terminal_city"), "visit")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the results stated in SQL (DuckDB dialect)
 
 _CITY_ROWS_SQL = """
 WITH r AS (

@@ -267,7 +267,7 @@ def scd1_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(src, "card_num", order, ["card_num", "account", "create_dt", "update_dt"])
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the results stated in SQL (DuckDB dialect)
 
 def scd2_sql(spec: DimensionSpec, run_ts: dt.datetime, part: str = "history") -> str:
     """DuckDB SQL for one SCD2 load of ``spec`` from its source, or one of its parts."""

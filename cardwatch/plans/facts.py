@@ -266,7 +266,7 @@ def key_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace("card_hist_keys", key_snapshot_of(read_table(spark, folder, "card_src"), CARDS))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the results stated in SQL (DuckDB dialect)
 
 _PARSED_LINES_SQL = """
 WITH l AS (

@@ -323,7 +323,7 @@ def fraud_report_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_files("fraud_report_corrected")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the results stated in SQL (DuckDB dialect)
 
 _MARK_SQL = "(SELECT max(last_update_dt) FROM load_marks WHERE upper(table_name) = 'TRANSACTIONS')"
 _FIO_SQL = "coalesce(h.last_name, '') || ' ' || coalesce(h.first_name, '') || ' ' || coalesce(h.patronymic, '')"

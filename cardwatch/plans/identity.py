@@ -168,7 +168,7 @@ def card_owner_as_of(spark: SparkSession, folder: str, ts: dt.datetime = CARD_OW
                     F.col("h_passport_num").alias("passport_num"), F.col("h_phone").alias("phone"))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------- the results stated in SQL (DuckDB dialect)
 
 TRANSACTION_IDENTITY_SQL = """
 SELECT t.transaction_id, t.transaction_date, rtrim(t.card_num) AS card_num,

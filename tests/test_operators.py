@@ -101,3 +101,14 @@ def test_one_pass_snapshots_equal_stepwise(spark):
     want, mark_b = load_snapshots_stepwise(b, snap_df, T(2024, 1, 1))
     assert mark_a == mark_b == T(2024, 1, 11)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_rows_not_in_is_null_aware(spark):
+    from cardwatch.operators.history import rows_not_in
+    df = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
+    keys = spark.createDataFrame([("a",)], "k string")
+    assert [r.k for r in rows_not_in(df, F.col("k"), keys, "k").collect()] == ["b"]
+    with_null = spark.createDataFrame([("a",), (None,)], "k string")
+    assert rows_not_in(df, F.col("k"), with_null, "k").count() == 0
+    plain = df.join(with_null, "k", "left_anti").count()
+    assert plain == 2
