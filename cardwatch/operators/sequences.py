@@ -30,9 +30,19 @@ _POS = "_sq_pos"
 _LEN = "_sq_len"
 
 
+# Slice width for per-card sequences.  An hour keeps even a card with a third
+# of many years of operations to small slices; light cards are unaffected.
+SLICE_UNIT = "hour"
+
+
+def time_slice(ts: str | Column, unit: str | None = None) -> Column:
+    """The slice of a row: its ordering timestamp truncated to ``unit`` (default ``SLICE_UNIT``)."""
+    return F.date_trunc(unit or SLICE_UNIT, F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+
+
 def day_slice(ts: str | Column) -> Column:
-    """Default slicing: the calendar day of the ordering timestamp."""
-    return F.date_trunc("day", F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+    """Slicing by calendar day."""
+    return time_slice(ts, "day")
 
 
 def previous_rows(df: DataFrame, key: Column, order: Sequence[Column | str],

@@ -1,7 +1,7 @@
 """Per-card activity sequences: previous operation, last three, visit numbers.
 
 All three use the slice-and-carry operators, so a card with a large share
-of all operations is split over many tasks by day.
+of all operations is split over many tasks by time slice.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key
-from cardwatch.operators.sequences import day_slice, previous_rows, running_number
+from cardwatch.operators.sequences import previous_rows, running_number, time_slice
 from cardwatch.plans.fraud import TXN_COLS, with_terminal_city
 from cardwatch.tables import read_table
 
@@ -29,7 +29,7 @@ def previous_city(spark: SparkSession, folder: str) -> DataFrame:
     rows = operations_with_city(spark, folder)
     seq = previous_rows(rows, strip_key("card_num"), CITY_SEQUENCE_ORDER,
                         {"city": F.col("t_terminal_city"), "time": F.col("transaction_date")},
-                        depth=1, slice_by=day_slice("transaction_date"))
+                        depth=1, slice_by=time_slice("transaction_date"))
     return seq.select("transaction_id", strip_key("card_num").alias("card_num"), "transaction_date",
                       F.col("t_terminal_city").alias("terminal_city"),
                       F.col("city_1").alias("prev_city"), F.col("time_1").alias("prev_time"))
@@ -41,7 +41,7 @@ def last_three_operations(spark: SparkSession, folder: str) -> DataFrame:
     seq = previous_rows(txns, strip_key("card_num"), ["transaction_date", "transaction_id"],
                         {"type": F.col("operation_type"), "result": F.col("operation_result"),
                          "amount": F.col("amount"), "time": F.col("transaction_date")},
-                        depth=3, slice_by=day_slice("transaction_date"))
+                        depth=3, slice_by=time_slice("transaction_date"))
     cols = []
     for i in (1, 2, 3):
         cols += [F.col(f"type_{i}"), F.col(f"result_{i}"), F.col(f"amount_{i}")]
@@ -53,7 +53,7 @@ def visit_number(spark: SparkSession, folder: str) -> DataFrame:
     """Ordinal of each operation among the card's operations in the same city."""
     rows = operations_with_city(spark, folder)
     out = running_number(rows, {"card": strip_key("card_num"), "city": F.col("t_terminal_city")},
-                         ["transaction_date", "transaction_id"], day_slice("transaction_date"), "visit")
+                         ["transaction_date", "transaction_id"], time_slice("transaction_date"), "visit")
     return out.select("transaction_id", strip_key("card_num").alias("card_num"),
                       F.col("t_terminal_city").alias("terminal_city"), "visit")
 

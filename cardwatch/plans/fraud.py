@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import expired, full_name, shift_seconds, strip_key, ts_lit
-from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows
+from cardwatch.operators.sequences import first_in_group, previous_rows, time_slice
 from cardwatch.operators.temporal import as_of_join, prefixed
 from cardwatch.plans.identity import (attach_identity, blacklist_entries, identity_chain,
                                       live_identity)
@@ -99,7 +99,7 @@ def city_hits(rows: DataFrame, first_visit_only: bool = True, order=None,
     card = strip_key("card_num")
     seq = previous_rows(rows, card, order,
                         {"city": F.col("t_terminal_city"), "time": F.col("transaction_date")},
-                        depth=1, slice_by=day_slice("transaction_date"))
+                        depth=1, slice_by=time_slice("transaction_date"))
     hit = (F.col("t_terminal_city").isNotNull() & F.col("city_1").isNotNull()
            & (F.col("t_terminal_city") != F.col("city_1"))
            & (F.col("time_1") > shift_seconds("transaction_date", -CITY_WINDOW_SECONDS)))
@@ -152,7 +152,7 @@ def probing_hits(txns: DataFrame, order=None) -> DataFrame:
         txns, strip_key("card_num"), order or ["transaction_date", "transaction_id"],
         {"type": F.col("operation_type"), "result": F.col("operation_result"),
          "amount": F.col("amount"), "time": F.col("transaction_date")},
-        depth=3, slice_by=day_slice("transaction_date"))
+        depth=3, slice_by=time_slice("transaction_date"))
     kinds = [F.col(c).isin(*PROBING_TYPES) for c in ("operation_type", "type_1", "type_2", "type_3")]
     hit = kinds[0] & kinds[1] & kinds[2] & kinds[3]
     hit = hit & (F.col("operation_result") == "SUCCESS")

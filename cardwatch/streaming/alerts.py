@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key
-from cardwatch.operators.sequences import day_slice
+from cardwatch.operators.sequences import time_slice
 from cardwatch.plans.fraud import (CITY_ORDER, TXN_COLS, ReportInputs, alert_rows, city_hits,
                                    new_report_rows, probing_hits, rule_alerts, with_terminal_city)
 from cardwatch.plans.identity import attach_identity
@@ -36,11 +36,11 @@ CITY_STATE_COLS = ["card_num", *CITY_ORDER]
 
 
 def _last_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
-    """The last ``n`` rows per card along ``order``, ranked per day first so no card lands whole in one task."""
+    """The last ``n`` rows per card along ``order``, ranked per time slice first so no card lands whole in one task."""
     k = strip_key("card_num")
     desc = [F.col(c).desc_nulls_last() for c in order]
     per_day = df.withColumn("_r", F.row_number().over(
-        Window.partitionBy(k, day_slice("transaction_date")).orderBy(*desc))).where(F.col("_r") <= n)
+        Window.partitionBy(k, time_slice("transaction_date")).orderBy(*desc))).where(F.col("_r") <= n)
     return (per_day.withColumn("_r", F.row_number().over(Window.partitionBy(k).orderBy(*desc)))
                    .where(F.col("_r") <= n).drop("_r"))
 
