@@ -122,32 +122,44 @@ def apply_snapshot(hist: DataFrame, day_rows: DataFrame, day: dt.datetime,
     return changes, repeated
 
 
-def load_snapshots(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
-                   spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
-    """Apply every snapshot date after ``after`` in date order; returns (history, mark).
-
-    When no key has more than one open live version, all pending dates are
-    applied in one windowed pass; otherwise date by date, writing each
-    step's history before the next.
+def apply_snapshots(hist: DataFrame, snaps: DataFrame, after: dt.datetime,
+                    spec: DimensionSpec = TERMINALS, checkpoint_steps: bool = True):
+    """Apply the snapshot dates after ``after`` to ``hist`` in date order.
+
+    Returns (history, repeated rows, last date applied or ``after``).  When
+    no key has more than one open live version, all dates are applied in one
+    windowed pass; otherwise date by date, each step checkpointed so the plan
+    does not grow with the number of dates.
     """
-    hist = store.read(spec.history)
     pending = snaps.where(F.col("file_date") > ts_lit(after))
     last = pending.agg(F.max("file_date")).first()[0]
     if last is None:
-        return hist, after
+        return hist, pending.limit(0), after
+    listing = snapshot_listing(pending, spec)
+    repeated = pending.join(
+        listing.where(F.col("n") > 1).select(F.col(K).alias("_q"), F.col("d").alias("_qd")),
+        (strip_key(spec.key) == F.col("_q")) & (F.col("file_date") == F.col("_qd")), "left_semi")
     if max_open_versions(hist, spec.key) <= 1:
-        listing = snapshot_listing(pending, spec)
-        store.append(f"{spec.history}_quarantine",
-                     pending.join(listing.where(F.col("n") > 1).select(F.col(K).alias("_q"), F.col("d").alias("_qd")),
-                                  (strip_key(spec.key) == F.col("_q")) & (F.col("file_date") == F.col("_qd")),
-                                  "left_semi"))
-        return store.replace(spec.history, snapshot_backfill(pending, spec, hist=hist, after=after)), last
-    return load_snapshots_stepwise(store, snaps, after, spec)
+        return snapshot_backfill(pending, spec, hist=hist, after=after), repeated, last
+    for day in snapshot_dates(pending, after):
+        changes, _ = apply_snapshot(hist, pending.where(F.col("file_date") == ts_lit(day)), day, spec)
+        hist = changes.history.checkpoint() if checkpoint_steps else changes.history
+    return hist, repeated, last
+
+
+def load_snapshots(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
+                   spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
+    """Apply every snapshot date after ``after`` in date order; returns (history, mark)."""
+    hist, repeated, last = apply_snapshots(store.read(spec.history), snaps, after, spec)
+    if last == after:
+        return hist, after
+    store.append(f"{spec.history}_quarantine", repeated)
+    return store.replace(spec.history, hist), last
 
 
 def load_snapshots_stepwise(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
                             spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
-    """Apply every snapshot date after ``after`` one at a time, in date order."""
+    """Apply every snapshot date after ``after`` one at a time, writing each step's history."""
     mark = after
     hist = store.read(spec.history)
     for day in snapshot_dates(snaps, after):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import ts_lit
 from cardwatch.operators.marks import rows_past_marks
-from cardwatch.plans.dimensions import apply_snapshot
+from cardwatch.plans.dimensions import apply_snapshots
 from cardwatch.plans.facts import blacklist_staging_rows
 from cardwatch.sources.delimited import classify_lines, with_file_date
 from cardwatch.sources.store import WarehouseStore
@@ -98,18 +98,13 @@ def maintain_terminal_history(store: WarehouseStore, landing: str, checkpoint: s
         if applied is not None:
             top = applied.agg(F.max("last_date")).first()[0]
             mark = max(mark, top) if top is not None else mark
-        dates = [r[0] for r in batch.select("file_date").distinct().orderBy("file_date").collect()]
         late = batch.where(F.col("file_date") <= ts_lit(mark))
         store.write_batches("stream_late_snapshots", _with_batch(late, batch_id), "batch_id")
-        for day in (d for d in dates if d > mark):
-            changes, repeated = apply_snapshot(hist, batch.where(F.col("file_date") == ts_lit(day)), day)
-            store.write_batches("stream_snapshot_quarantine",
-                                _with_batch(repeated.drop("t"), batch_id), "batch_id")
-            hist = changes.history.checkpoint()
-            mark = day
-        store.replace_tagged("terminal_hist", hist, batch_id)
+        new_hist, repeated, last = apply_snapshots(hist, batch, mark)
+        store.write_batches("stream_snapshot_quarantine", _with_batch(repeated, batch_id), "batch_id")
+        store.replace_tagged("terminal_hist", new_hist, batch_id)
         store.replace_tagged("terminal_marks",
-                             spark.createDataFrame([(mark,)], "last_date timestamp_ntz"), batch_id)
+                             spark.createDataFrame([(last,)], "last_date timestamp_ntz"), batch_id)
 
     stream = delivery_stream(store.spark, landing, SNAPSHOT_SCHEMA, archive)
     run_available(stream, handle, checkpoint)
