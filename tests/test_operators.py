@@ -112,3 +112,15 @@ def test_rows_not_in_is_null_aware(spark):
     assert rows_not_in(df, F.col("k"), with_null, "k").count() == 0
     plain = df.join(with_null, "k", "left_anti").count()
     assert plain == 2
+
+
+def test_as_of_join_without_broadcast_is_sort_merge(spark, smoke_dir):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = identity.card_version_at_txn(spark, smoke_dir)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        df.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
