@@ -36,3 +36,20 @@ def test_restarts_neither_skip_nor_repeat(spark):
         (1, dt.datetime(2024, 3, 25)), (3, dt.datetime(2024, 3, 26))]
     assert [r["transaction_id"] for r in store.read_files("stream_late_rows").collect()] == [2]
     assert [r["reason"] for r in store.read_files("stream_line_rejects").collect()] == ["fields"]
+
+
+def test_blacklist_stream_loads_cumulative_deliveries_once(spark):
+    from cardwatch.streaming.loads import ingest_blacklist
+    root = new_run_dir(spark, "blacklist-stream-test")
+    landing, checkpoint = f"{root}/landing", f"{root}/checkpoint"
+    store = WarehouseStore(spark, f"{root}/warehouse")
+    ddl = "file_date timestamp_ntz, date timestamp_ntz, passport string"
+    first = [(dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 3, 15, 30), "3333 000003 ")]
+    second = [(dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 3, 15, 30), "3333 000003"),
+              (dt.datetime(2024, 1, 15), dt.datetime(2024, 1, 12), "5555 000005")]
+    spark.createDataFrame(first, ddl).coalesce(1).write.mode("append").parquet(landing)
+    ingest_blacklist(store, landing, checkpoint, dt.datetime(2024, 1, 1))
+    spark.createDataFrame(second, ddl).coalesce(1).write.mode("append").parquet(landing)
+    ingest_blacklist(store, landing, checkpoint, dt.datetime(2024, 1, 1))
+    got = sorted((r["passport_num"], r["block_date"]) for r in store.read_files("stream_blacklist").collect())
+    assert got == [("3333 000003", dt.datetime(2024, 1, 3)), ("5555 000005", dt.datetime(2024, 1, 12))]
