@@ -28,6 +28,23 @@ class Scratch:
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
+def most_frequent(counted: DataFrame, bound: int) -> DataFrame:
+    """The rows of ``counted`` with the greatest counts ``n``, ``bound`` at most.
+
+    Counts are grouped by size, eight groups to a doubling, and whole groups are
+    taken from the top.  So equal counts stay together, nothing is sorted, and
+    the driver sees a few hundred numbers.
+    """
+    group = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in sorted(counted.groupBy(group.alias("size")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > bound:
+            break
+        least = row["size"]
+    return counted.where(F.lit(False) if least is None else group >= least)
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label every node of ``edges`` (a, b) with the smallest node it can reach.
 

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.llm.components import Scratch, connected_components, smallest_connected
+from cardwatch.llm.components import Scratch, connected_components, most_frequent, smallest_connected
 from cardwatch.llm.text import as_long, blocks, mix, shingle_sets
 from cardwatch.tables import read_table
 
@@ -30,14 +30,14 @@ LEAST_PERCENT = 80
 COMMON_AT = 2
 # Documents that share one rare shingle are compared by profile up to this number.
 LONG_RUN = 4096
-COMMON_TABLE = 1 << 20
+COMMON_TABLE = 1 << 19
 COUNTED_SHINGLES = 1 << 22
 SLICE_ROWS = 512
 GROUP_ROWS = 16
 COLUMNS = 1 << 13
 
 
-def common_shingles(docs: DataFrame, table_size: int = COMMON_TABLE) -> np.ndarray:
+def common_shingles(docs: DataFrame, scratch: Scratch, table_size: int = COMMON_TABLE) -> np.ndarray:
     """Shingles that many texts share, from the least to the most common.
 
     Only the order in which shingles are tried depends on this table, never a
@@ -66,9 +66,11 @@ def common_shingles(docs: DataFrame, table_size: int = COMMON_TABLE) -> np.ndarr
         return pa.RecordBatch.from_arrays([pa.array(as_long(ordered[starts[often]])), pa.array(sizes[often])],
                                           ["shingle", "n"])
 
-    found = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle")
-             .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(table_size).toPandas())
-    return found["shingle"].to_numpy(np.int64)[::-1].copy().view(np.uint64)
+    counts = scratch.save(docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle")
+                          .agg(F.sum("n").alias("n")))
+    found = most_frequent(counts, table_size).toArrow()
+    shingles, n = found.column("shingle").to_numpy().view(np.uint64), found.column("n").to_numpy()
+    return shingles[np.lexsort((shingles, n))]
 
 
 def profile(shingles: np.ndarray) -> bytes:
@@ -272,7 +274,7 @@ def similar_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
     word sequence as its only shingle.  Null and wordless texts have none and
     link with nothing.  doc_ids must be distinct; other columns are ignored.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, scratch))
     sets = scratch.save(document_sets(docs, common))
     named = ["n_shingles", "set_a", "set_b"]
     firsts = scratch.save(sets.where("n_shingles > 0").groupBy(*named)
