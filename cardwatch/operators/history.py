@@ -135,7 +135,7 @@ def scd2_apply(hist: DataFrame, delta: DataFrame, live: DataFrame | None, spec:
         history = history.unionByName(p)
     if spec.trim_key_output:
         history = history.withColumn(spec.key, strip_key(spec.key))
-    history = keep_partitioning(history, hist)
+    history = even_partitions(history)
     return HistoryChanges(new_keys, new_versions, closed_changed, tombstones, closed_deleted,
                           history, pairs)
 
@@ -222,17 +222,16 @@ def snapshot_backfill(snaps: DataFrame, spec: DimensionSpec, date_col: str = "fi
                         F.col("gap").alias("effective_from"), ts_lit(OPEN_END).alias("effective_to"),
                         F.lit("Y").alias("deleted_flg"))
     out = versions.unionByName(tombs)
-    return out if passthrough is None else keep_partitioning(passthrough.unionByName(out), hist)
+    return out if passthrough is None else even_partitions(passthrough.unionByName(out))
 
 
-def keep_partitioning(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Merge ``new`` into no more partitions than ``old`` had (no shuffle).
+def even_partitions(new: DataFrame) -> DataFrame:
+    """Spread ``new`` over partitions by its size, so each rewrite has files of a sensible size.
 
     A new history is a union of several pieces of the old one; without this
-    its partition count, and the file count of every rewrite, would grow with
-    each load.
+    its file count would grow with each load.
     """
-    return new.coalesce(max(1, old.rdd.getNumPartitions()))
+    return new.hint("rebalance")
 
 
 def max_open_versions(hist: DataFrame, key: str) -> int:

@@ -41,9 +41,11 @@ def batch_label(c: str):
 def transaction_batches(rows: DataFrame, fact: DataFrame, mark: dt.datetime):
     """(rows to append with stage_dt and file_name, per-batch marks) for parsed delivery rows.
 
-    ``rows`` are parsed data lines with ``file_date``.
+    ``rows`` are parsed data lines with ``file_date``.  Fact rows past the
+    mark belong to batches that a stopped load left behind; they don't count,
+    so loading such batches again loses nothing.
     """
-    fact_max = fact.agg(F.max("transaction_date")).first()[0]
+    fact_max = fact.where(F.col("transaction_date") <= ts_lit(mark)).agg(F.max("transaction_date")).first()[0]
     kept, th = rows_past_marks(rows, "file_date", "transaction_date", mark, fact_max)
     out = kept.select(*TXN_FIELDS, F.col("file_date").alias("stage_dt"), "file_name")
     return out, th

@@ -247,12 +247,14 @@ def all_alerts(inp: ReportInputs, corrected: bool = False) -> DataFrame:
     return out
 
 
-def new_report_rows(alerts: DataFrame, report: DataFrame | None, corrected: bool = False) -> DataFrame:
+def new_report_rows(alerts: DataFrame, report: DataFrame | None, corrected: bool = False,
+                    by_rule: bool = False) -> DataFrame:
     """Alerts the report gains, given the rows it already holds.
 
     Default: per ``event_dt`` only the lowest-numbered rule with alerts counts
     (all of its rows, repeats included), and a time already in the report is
-    skipped.  Corrected: an alert is skipped only when the report holds the
+    skipped.  With ``by_rule``, alerts arrive in parts and ``report`` has a ``rule``: further alerts of the rule that reported a time still join it, and
+    the result names the rule too.  Corrected: an alert is skipped only when the report holds the
     same time, passport and type (NULLs equal).
     """
     if corrected:
@@ -266,6 +268,11 @@ def new_report_rows(alerts: DataFrame, report: DataFrame | None, corrected: bool
         return out.select(*REPORT_COLUMNS)
     first = alerts.groupBy("event_dt").agg(F.min("rule").alias("first_rule"))
     out = alerts.join(first, "event_dt").where(F.col("rule") == F.col("first_rule"))
+    if by_rule:
+        if report is not None:
+            old = report.select(F.col("event_dt").alias("o_dt"), F.col("rule").alias("o_rule")).distinct()
+            out = out.join(old, (F.col("event_dt") == F.col("o_dt")) & (F.col("rule") != F.col("o_rule")), "left_anti")
+        return out.select(*REPORT_COLUMNS, "rule")
     if report is not None:
         out = out.join(report.select("event_dt").distinct(), "event_dt", "left_anti")
     return out.select(*REPORT_COLUMNS)

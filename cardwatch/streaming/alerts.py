@@ -143,7 +143,7 @@ def stream_report(store: WarehouseStore, folder: str, landing: str, checkpoint:
         earlier = store.read_files("stream_fraud_report")
         if earlier is not None:
             earlier = earlier.where(F.col("batch_id") < batch_id)
-        added = new_report_rows(alerts, earlier).checkpoint()
+        added = new_report_rows(alerts, earlier, by_rule=True).checkpoint()
         store.write_batches("stream_out_of_order", _with_batch(late, batch_id), "batch_id")
         store.write_batches("stream_fraud_report", _with_batch(added, batch_id), "batch_id")
         _write_state(store, batch_id, state)
