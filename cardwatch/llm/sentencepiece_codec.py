@@ -28,7 +28,7 @@ from cardwatch.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 700_000
 CACHED_LENGTH = 64
 
 
