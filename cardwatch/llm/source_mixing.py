@@ -78,8 +78,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
             .drop("of"))
     # Ranges below the cut are taken whole and those above it left; F.broadcast is safe for
     # the one range per source that holds the cut, as sources are few.
-    cuts = cuts.withColumn("extra", F.when(F.col("start") + F.col("range_size") <= F.col("budget"), 1)
-                           .when(F.col("start") >= F.col("budget"), 0))
+    cuts = cuts.withColumn("extra", F.when(F.col("start") >= F.col("budget"), 0)
+                           .when(F.col("start") + F.col("range_size") <= F.col("budget"), 1))
     placed = (keyed.withColumnsRenamed({"source": "s", "range": "r"})
               .join(cuts, F.col("s").eqNullSafe(F.col("source")) & (F.col("r") == F.col("range"))))
     whole = placed.where("extra is not null")
