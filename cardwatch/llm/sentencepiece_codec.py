@@ -64,10 +64,12 @@ class Codec:
             raise ValueError("pieces that cross a word border are not supported")
         self.max_piece = max(map(len, self.ids))
         self.lowest = min(self.scores) - 10
-        # Length of the longest piece that ends in the given three characters.
-        self.reach: dict[str, int] = {}
+        # Lengths of the pieces that end in the given three characters, longest first.
+        ends: dict[str, set[int]] = {}
         for p in self.ids:
-            self.reach[p[-3:]] = max(self.reach.get(p[-3:], 2), len(p))
+            if len(p) > 2:
+                ends.setdefault(p[-3:], {1, 2}).add(len(p))
+        self.lengths = {end: tuple(sorted(found, reverse=True)) for end, found in ends.items()}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
         # No piece crosses from a word into the space before the next, or over a line
@@ -100,13 +102,15 @@ class Codec:
 
     def _last_piece(self, window: str, last: list[str], best: list[float], end: int) -> str:
         """The piece that ends at ``end`` on the best way there; ``last`` and ``best`` describe earlier positions."""
-        ids, pairs, single = self.ids, self._pairs, end - 1
+        ids, pairs, merging = self.ids, self._pairs, self.merging
         choice, score = "", -np.inf
-        reach = self.reach.get(window[end - 3:end], 2) if end > 2 else 2
-        for start in range(end - reach if end > reach else 0, end):
+        for length in self.lengths.get(window[end - 3:end], (2, 1)) if end > 2 else (2, 1):
+            start = end - length
+            if start < 0:
+                continue
             piece = window[start:end]
-            if piece in ids or start == single:
-                if self.merging:
+            if piece in ids or length == 1:
+                if merging:
                     fits = pairs.get((last[start], piece))
                     if fits or (fits is None and self._fits(last[start], piece)):
                         return piece
