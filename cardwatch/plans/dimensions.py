@@ -25,8 +25,10 @@ from cardwatch.operators.history import (K, delta_rows, history_problems, latest
                                          snapshot_changes, snapshot_listing, split_repeated, with_key)
 from cardwatch.operators.temporal import open_versions, versions_at
 from cardwatch.session import new_run_dir
+from cardwatch.sources.layers import history_columns
 from cardwatch.sources.store import WarehouseStore
-from cardwatch.specs import ACCOUNTS, CARDS, CLIENTS, OPEN_END, TERMINALS, DimensionSpec
+from cardwatch.specs import (ACCOUNTS, CARDS, CLIENTS, OPEN_END, TERMINALS, WAREHOUSE_SCHEMA,
+                             DimensionSpec)
 from cardwatch.tables import read_table, stored_mark
 
 # Clock of a scheduled run: deletion time of keys missing from a source.
@@ -40,9 +42,10 @@ def key_snapshot_of(src: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def history_step(spark: SparkSession, folder: str, spec: DimensionSpec, hist: DataFrame | None = None,
-                 src: DataFrame | None = None, run_ts: dt.datetime = RUN_TS):
+                 src: DataFrame | None = None, run_ts: dt.datetime = RUN_TS,
+                 marks: DataFrame | None = None):
     """Delta, quarantined rows and SCD2 changes of one database dimension load."""
-    marks = read_table(spark, folder, "load_marks")
+    marks = marks if marks is not None else read_table(spark, folder, "load_marks")
     wm = stored_mark(marks, spec.table)
     src = src if src is not None else read_table(spark, folder, spec.source)
     hist = hist if hist is not None else read_table(spark, folder, spec.history)
@@ -51,6 +54,12 @@ def history_step(spark: SparkSession, folder: str, spec: DimensionSpec, hist: Da
     return wm, delta, repeated, changes, src
 
 
+def stored_history(store: WarehouseStore, spec: DimensionSpec) -> DataFrame:
+    """The history as the last load left it; empty after a drop."""
+    hist = store.read(spec.history)
+    return hist if hist is not None else store.spark.createDataFrame([], history_columns(spec.table))
+
+
 def load_dimension(store: WarehouseStore, folder: str, spec: DimensionSpec,
                    run_ts: dt.datetime = RUN_TS) -> tuple[DataFrame, dt.datetime]:
     """Run one incremental SCD2 load into ``store``; returns (new history, new mark).
@@ -59,9 +68,10 @@ def load_dimension(store: WarehouseStore, folder: str, spec: DimensionSpec,
     quarantined delta rows.  The caller records the mark last.
     """
     spark = store.spark
-    hist = store.read(spec.history)
+    hist = stored_history(store, spec)
     src = read_table(spark, folder, spec.source)
-    wm, delta, repeated, changes, src = history_step(spark, folder, spec, hist, src, run_ts)
+    wm, delta, repeated, changes, src = history_step(spark, folder, spec, hist, src, run_ts,
+                                                     store.read("load_marks"))
     new_hist = store.replace(spec.history, changes.history)
     store.replace(f"{spec.history}_keys", key_snapshot_of(src, spec))
     store.append(f"{spec.history}_quarantine", repeated.withColumn("quarantined_at", ts_lit(run_ts)))
@@ -71,15 +81,17 @@ def load_dimension(store: WarehouseStore, folder: str, spec: DimensionSpec,
 
 
 def record_marks(store: WarehouseStore, folder: str, marks: dict[str, dt.datetime]) -> DataFrame:
-    """Write the mark table with ``marks`` applied (never lowering a mark)."""
+    """Write the mark table with ``marks`` applied: none is lowered, and missing ones get a row."""
     current = store.read("load_marks")
     rows = [(name, value) for name, value in marks.items()]
     upd = store.spark.createDataFrame(rows, "u_table string, u_dt timestamp_ntz") if rows else None
     out = current
     if upd is not None:
-        out = (current.join(upd, F.upper("table_name") == F.upper("u_table"), "left")
-                      .withColumn("last_update_dt", F.greatest("last_update_dt", "u_dt"))
-                      .select("schema_name", "table_name", "last_update_dt"))
+        out = (current.join(upd, F.upper("table_name") == F.upper("u_table"), "full")
+                      .select(F.when(F.col("table_name").isNull(), WAREHOUSE_SCHEMA).otherwise(F.col("schema_name"))
+                              .alias("schema_name"),
+                              F.coalesce("table_name", "u_table").alias("table_name"),
+                              F.greatest("last_update_dt", "u_dt").alias("last_update_dt")))
     return store.replace("load_marks", out.checkpoint())
 
 
@@ -149,12 +161,17 @@ def apply_snapshots(hist: DataFrame, snaps: DataFrame, after: dt.datetime,
 
 def load_snapshots(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
                    spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
-    """Apply every snapshot date after ``after`` in date order; returns (history, mark)."""
-    hist, repeated, last = apply_snapshots(store.read(spec.history), snaps, after, spec)
+    """Apply every snapshot date after ``after`` in date order; returns (history, mark).
+
+    Dates that the stored history already holds are not applied again, even if
+    the load that wrote it stopped before its mark was recorded.
+    """
+    after = max(after, store.reached(spec.history) or after)
+    hist, repeated, last = apply_snapshots(stored_history(store, spec), snaps, after, spec)
     if last == after:
         return hist, after
     store.append(f"{spec.history}_quarantine", repeated)
-    return store.replace(spec.history, hist), last
+    return store.replace(spec.history, hist, reached=last), last
 
 
 def load_snapshots_stepwise(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,

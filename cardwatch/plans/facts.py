@@ -24,6 +24,7 @@ from cardwatch.plans.dimensions import RUN_TS, key_snapshot_of, record_marks
 from cardwatch.session import new_run_dir
 from cardwatch.sources.delimited import classify_lines, parsed_rows, rejected_lines, with_file_date
 from cardwatch.sources.deliveries import oldest_delivery, pending_deliveries
+from cardwatch.sources.layers import layers_of
 from cardwatch.sources.store import WarehouseStore
 from cardwatch.specs import CARDS, CLIENTS, TRANSACTIONS, TXN_FIELDS
 from cardwatch.tables import read_table, stored_mark
@@ -53,7 +54,7 @@ def transaction_batches(rows: DataFrame, fact: DataFrame, mark: dt.datetime):
 
 def load_transactions(store: WarehouseStore, folder: str,
                       after_write: Callable[[], None] | None = None,
-                      lines: DataFrame | None = None) -> tuple[DataFrame, dt.datetime]:
+                      lines: DataFrame | None = None, run_ts: dt.datetime = RUN_TS) -> tuple[DataFrame, dt.datetime]:
     """Load the pending transaction lines into the fact; returns (appended rows, new mark).
 
     Lines are parsed once (kept in memory or on local disk for the run) and
@@ -78,7 +79,7 @@ def load_transactions(store: WarehouseStore, folder: str,
     th = th.checkpoint()
     store.write_batches("transactions_batch_marks", th.withColumn("batch", batch_label("file_date")), "batch")
     archived = (classified.select("file_name", "file_date").distinct()
-                .withColumn("archived_at", ts_lit(RUN_TS)))
+                .withColumn("archived_at", ts_lit(run_ts)))
     store.write_batches("transactions_archive", archived.withColumn("batch", batch_label("file_date")), "batch")
     classified.unpersist()
     top = th.agg(F.max("mark_after")).first()[0]
@@ -98,9 +99,11 @@ def load_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_fact(store: WarehouseStore) -> DataFrame:
     """The whole transactions fact: the seed rows plus every loaded batch."""
-    seed = store.read("card_txns").select(*FACT_COLUMNS)
+    fact = store.read("card_txns")
+    fact = fact if fact is not None else store.spark.createDataFrame([], layers_of(TRANSACTIONS.table)["target"][1])
     loaded = store.read_files("fact_transactions")
-    return seed if loaded is None else seed.unionByName(loaded.drop("batch").select(*FACT_COLUMNS))
+    fact = fact.select(*FACT_COLUMNS)
+    return fact if loaded is None else fact.unionByName(loaded.select(*FACT_COLUMNS))
 
 
 def delimited_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,11 @@ FACT_NAMES = {"TRANSACTIONS": "card_txns", "PASSPORT_BLACKLIST": "passport_black
 KEYS = {"CARDS": "card_num string", "ACCOUNTS": "account string", "CLIENTS": "client_id string",
         "TERMINALS": "terminal_id string", "TRANSACTIONS": "transaction_id bigint",
         "PASSPORT_BLACKLIST": "passport_num string"}
+# Further tables that the loads of an entity write.
+LOAD_TABLES = {**{table: (f"{name}_keys", f"{name}_quarantine") for table, name in HISTORY_NAMES.items()},
+               "TRANSACTIONS": ("fact_transactions", "txn_line_rejects", "transactions_batch_marks",
+                                "transactions_archive"),
+               "PASSPORT_BLACKLIST": ("blacklist_batch_marks",)}
 REPORT_DDL = ("event_dt timestamp_ntz, passport string, fio string, phone string, "
               "event_type string, report_dt timestamp_ntz")
 SERVICE_DDL = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_flg string"
@@ -71,8 +76,8 @@ def create_report(store: WarehouseStore, name: str = "fraud_report") -> None:
 
 
 def drop_layers(store: WarehouseStore, table: str) -> None:
-    """Retire every layer table of ``table``."""
-    for _, (name, _) in layers_of(table).items():
+    """Retire every layer table of ``table`` and all that its loads wrote."""
+    for name in (*(name for name, _ in layers_of(table).values()), *LOAD_TABLES[table.upper()]):
         store.drop(name)
 
 

@@ -12,6 +12,8 @@ do safely:
   partition overwrite: retrying a batch replaces exactly that batch's
   partition, which makes fact and staging loads idempotent.
 * ``append`` adds files (quarantine, report).
+* ``drop`` retires a table without deleting files: later reads see neither
+  its versions nor its batches, and later writes start afresh beside them.
 
 Tables not yet written fall back to a seed folder of ``<name>.parquet``
 tables, so a job can start from an existing warehouse state.
@@ -19,12 +21,14 @@ tables, so a job can start from an existing warehouse state.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v(\d{8})(\.dropped)?$")
+_VERSION = re.compile(r"^v(\d{8})(?:-(\d{14}))?(?:\.dropped)?$")
+_REACHED = "%Y%m%d%H%M%S"
 _TAGGED = re.compile(r"^tag=(\d{12})$")
 
 
@@ -40,6 +44,11 @@ class WarehouseStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _files_path(self, name: str) -> str:
+        """Where appended and batch-written rows of ``name`` go since it was last dropped."""
+        drops = sum(dropped for _, _, dropped in self._committed_children(name, _VERSION))
+        return f"{self.path(name)}/rows{drops:04d}"
+
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -57,8 +66,7 @@ class WarehouseStore:
             if not m:
                 continue
             if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                dropped = bool(m.groups()[1]) if len(m.groups()) > 1 else False
-                out.append((int(m.group(1)), child.toString(), dropped))
+                out.append((int(m.group(1)), child.toString(), child.getName().endswith(".dropped")))
         return sorted(out)
 
     def _read_parquet(self, path: str) -> DataFrame | None:
@@ -76,6 +84,12 @@ class WarehouseStore:
             return None if dropped else self.spark.read.parquet(path)
         return self.read_seed(name)
 
+    def reached(self, name: str) -> dt.datetime | None:
+        """The mark that the current version of ``name`` was written with, if any."""
+        versions = self._committed_children(name, _VERSION)
+        stamp = _VERSION.match(versions[-1][1].rsplit("/", 1)[-1]).group(2) if versions else None
+        return dt.datetime.strptime(stamp, _REACHED) if stamp else None
+
     def read_seed(self, name: str) -> DataFrame | None:
         if self.seed_folder is None:
             return None
@@ -87,7 +101,7 @@ class WarehouseStore:
         When nothing was written yet, returns ``empty.limit(0)`` (an empty
         table with that schema) if given, else None.
         """
-        got = self._read_parquet(self.path(name))
+        got = self._read_parquet(self._files_path(name))
         if got is None and empty is not None:
             return empty.limit(0)
         return got
@@ -107,9 +121,14 @@ class WarehouseStore:
         nums = [int(m.group(1)) for m in (_VERSION.match(s.getPath().getName()) for s in fs.listStatus(hpath)) if m]
         return max(nums, default=0) + 1
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a new version of ``name`` and make it current."""
-        path = f"{self.path(name)}/v{self._next_version(name):08d}"
+    def replace(self, name: str, df: DataFrame, reached: dt.datetime | None = None) -> DataFrame:
+        """Write a new version of ``name`` and make it current.
+
+        ``reached`` is the mark up to which the version holds its source.  It
+        commits together with the rows, so a load stopped before the mark table
+        was written knows where to go on.
+        """
+        path = f"{self.path(name)}/v{self._next_version(name):08d}" + (f"-{reached:{_REACHED}}" if reached else "")
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -124,7 +143,7 @@ class WarehouseStore:
         return self.spark.read.parquet(path)
 
     def drop(self, name: str) -> None:
-        """Retire a table: later reads see no version and no seed."""
+        """Retire a table: later reads see no version, no batch and no seed."""
         fs, _, jvm = self._fs(self.path(name))
         marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/v{self._next_version(name):08d}.dropped")
         fs.mkdirs(marker)
@@ -133,7 +152,7 @@ class WarehouseStore:
     def write_batches(self, name: str, df: DataFrame, batch_col: str) -> None:
         """Write rows partitioned by ``batch_col``; rewriting a batch replaces it."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(batch_col).parquet(self.path(name)))
+           .partitionBy(batch_col).parquet(self._files_path(name)))
 
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(self._files_path(name))
