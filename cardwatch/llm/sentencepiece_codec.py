@@ -30,6 +30,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_WORDS = 700_000
 CACHED_LENGTH = 64
+SHARED_LENGTH = 6
 
 
 class Codec:
@@ -50,6 +51,7 @@ class Codec:
         piece = formats.ModelProto.SentencePiece
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type in (piece.NORMAL, piece.USER_DEFINED)}
         self.scores = [p.score for p in proto.pieces]
+        self._merge_scores = {p: self.scores[i] for p, i in self.ids.items()}
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == piece.UNKNOWN)
         self.byte_ids = [0] * 256
         self.byte_fallback = bool(proto.trainer_spec.byte_fallback)
@@ -72,6 +74,7 @@ class Codec:
         self.lengths = {end: tuple(sorted(found, reverse=True)) for end, found in ends.items()}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._heads: dict[str, list[str]] = {}
         # No piece crosses from a word into the space before the next, or over a line
         # break that no piece contains, so each such part can be encoded alone.
         self._line_break = "" if any("\n" in p for p in self.ids) else "\n"
@@ -80,14 +83,16 @@ class Codec:
 
     def merged(self, text: str) -> list[str]:
         """The pieces left after merging neighbours, best score first and leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best = max(((self.scores[i], -k) for k, (a, b) in enumerate(zip(parts[:-1], parts[1:], strict=True))
-                        if (i := self.ids.get(a + b)) is not None), default=None)
-            if best is None:
-                break
-            k = -best[1]
+        parts, value = list(text), self._merge_scores.get
+        scores = [value(a + b, -np.inf) for a, b in zip(parts[:-1], parts[1:], strict=True)]
+        while scores and (best := max(scores)) > -np.inf:
+            k = scores.index(best)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del scores[k]
+            if k:
+                scores[k - 1] = value(parts[k - 1] + parts[k], -np.inf)
+            if k < len(scores):
+                scores[k] = value(parts[k] + parts[k + 1], -np.inf)
         return parts
 
     def _fits(self, left: str, right: str) -> bool:
@@ -125,11 +130,42 @@ class Codec:
         """The pieces of a text given character by character, each as soon as it is certain."""
         last, best = [""], [0.0]
         if isinstance(text, str) and len(text) <= CACHED_LENGTH:
+            if self.merging:
+                return self._path(self._merged_word(text), len(text))
             for end in range(1, len(text) + 1):
                 last.append(self._last_piece(text, last, best, end))
             return self._path(last, len(text))
         return self._stream(text)
 
+    def _merged_word(self, text: str) -> list[str]:
+        """The last piece of every front part of a short text, for models that merge pairs.
+
+        A front part's pieces don't depend on what follows, so words that begin
+        alike share the search through their first characters.
+        """
+        ids, pairs, lengths, short = self.ids, self._pairs, self.lengths, (2, 1)
+        head = text[:SHARED_LENGTH]
+        known = self._heads.get(head)
+        last = known.copy() if known else [""]
+        for end in range(len(last), len(text) + 1):
+            for length in lengths.get(text[end - 3:end], short) if end > 2 else short:
+                if length > end:
+                    continue
+                piece = text[end - length:end]
+                if length == 1:
+                    break
+                if piece in ids:
+                    before = last[-length]
+                    fits = pairs.get((before, piece))
+                    if fits or (fits is None and self._fits(before, piece)):
+                        break
+            last.append(piece)
+            if end == SHARED_LENGTH:
+                if len(self._heads) >= CACHED_WORDS:
+                    self._heads.clear()
+                self._heads[head] = last.copy()
+        return last
+
     def _stream(self, text: Iterable[str]) -> Iterator[str]:
         window, last, best = "", [""], [0.0]
         for character in text:
