@@ -13,6 +13,9 @@ Rules per key (``OPEN`` is the open end of time):
 * open 'N' version, delta row equal      -> nothing
 * history but no open 'N' version        -> nothing (deleted keys never return)
 * open 'N' version, key not live         -> close at ``d - 1s``, tombstone ``[d, OPEN]`` 'Y'
+
+With ``keys_return`` a later delta row ends a key's tombstones at ``t - 1s`` and
+opens ``[t, OPEN]`` 'N'.
 """
 
 from __future__ import annotations
@@ -85,20 +88,37 @@ def _version(df: DataFrame, spec: DimensionSpec, start: Column, flag: str,
                      F.lit(flag).alias("deleted_flg"))
 
 
+def returning_keys(h: DataFrame, d: DataFrame) -> DataFrame:
+    """(key, ``r_t``) of deleted keys that the delta shows again after their deletion."""
+    deleted = (h.where(F.col("effective_to") == ts_lit(OPEN_END)).groupBy(K)
+               .agg(F.max(F.col("deleted_flg") == "N").alias("alive"), F.max("effective_from").alias("deleted_at"))
+               .where(~F.col("alive")))
+    return (d.select(K, F.col("t").alias("r_t")).join(deleted, K)
+            .where(F.col("r_t") > F.col("deleted_at")).select(K, "r_t"))
+
+
 def scd2_apply(hist: DataFrame, delta: DataFrame, live: DataFrame | None, spec: DimensionSpec,
-               delete_ts: dt.datetime | Column) -> HistoryChanges:
+               delete_ts: dt.datetime | Column, keys_return: bool = False) -> HistoryChanges:
     """One SCD2 step.
 
     ``delta`` holds source rows with a unique key and the change time ``t``;
     ``live`` holds the blank-stripped keys still in the source (column
-    ``_hk``) or None to skip deletion handling.
+    ``_hk``) or None to skip deletion handling.  ``keys_return`` lets deleted
+    keys come back to life.
     """
     cols = list(spec.history_columns)
     h = with_key(hist.select(*cols), spec.key)
     d = with_key(delta.select(spec.key, *spec.tracked, "t"), spec.key)
 
     open_n = h.where(is_open_live())
-    others = h.where(~is_open_live()).select(*cols)
+    others = h.where(~is_open_live())
+    returned = None
+    if keys_return:
+        returned = returning_keys(h, d)
+        ended = F.col("r_t").isNotNull() & (F.col("effective_to") == ts_lit(OPEN_END))
+        others = (others.join(returned, K, "left")
+                  .withColumn("effective_to", F.when(ended, shift_seconds("r_t", -1)).otherwise(F.col("effective_to"))))
+    others = others.select(*cols)
     old = open_n.select(K, *[F.col(c).alias(f"o_{c}") for c in cols])
     pairs = d.join(old, K)
 
@@ -126,6 +146,8 @@ def scd2_apply(hist: DataFrame, delta: DataFrame, live: DataFrame | None, spec:
 
     changed_keys = o.where("_changed").select(K).distinct()
     new_versions = _version(d.join(changed_keys, K, "left_semi"), spec, F.col("t"), "N")
+    if returned is not None:
+        new_versions = new_versions.unionByName(_version(d.join(returned, K, "left_semi"), spec, F.col("t"), "N"))
     any_history = h.select(K).distinct()
     new_keys = _version(d.join(any_history, K, "left_anti"), spec, F.col("t"), "N")
 

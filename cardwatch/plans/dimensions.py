@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import changed_attributes, strip_key, ts_lit
-from cardwatch.operators.history import (K, delta_rows, history_problems, latest_per_key, live_keys,
+from cardwatch.operators.history import (K, delta_rows, history_problems, is_open_live, latest_per_key, live_keys,
                                          max_open_versions, scd2_apply, snapshot_backfill,
                                          snapshot_changes, snapshot_listing, split_repeated, with_key)
 from cardwatch.operators.temporal import open_versions, versions_at
@@ -43,14 +43,14 @@ def key_snapshot_of(src: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def history_step(spark: SparkSession, folder: str, spec: DimensionSpec, hist: DataFrame | None = None,
                  src: DataFrame | None = None, run_ts: dt.datetime = RUN_TS,
-                 marks: DataFrame | None = None):
+                 marks: DataFrame | None = None, keys_return: bool = False):
     """Delta, quarantined rows and SCD2 changes of one database dimension load."""
     marks = marks if marks is not None else read_table(spark, folder, "load_marks")
     wm = stored_mark(marks, spec.table)
     src = src if src is not None else read_table(spark, folder, spec.source)
     hist = hist if hist is not None else read_table(spark, folder, spec.history)
     delta, repeated = split_repeated(delta_rows(src, spec, wm), spec.key)
-    changes = scd2_apply(hist, delta, live_keys(src, spec.key), spec, run_ts)
+    changes = scd2_apply(hist, delta, live_keys(src, spec.key), spec, run_ts, keys_return)
     return wm, delta, repeated, changes, src
 
 
@@ -61,20 +61,23 @@ def stored_history(store: WarehouseStore, spec: DimensionSpec) -> DataFrame:
 
 
 def load_dimension(store: WarehouseStore, folder: str, spec: DimensionSpec,
-                   run_ts: dt.datetime = RUN_TS) -> tuple[DataFrame, dt.datetime]:
+                   run_ts: dt.datetime = RUN_TS, keys_return: bool = False) -> tuple[DataFrame, dt.datetime]:
     """Run one incremental SCD2 load into ``store``; returns (new history, new mark).
 
     Writes, in order: the new history version, the key snapshot, the
-    quarantined delta rows.  The caller records the mark last.
+    quarantined delta rows.  The caller records the mark last.  A load run
+    again from the same mark changes nothing and replaces its quarantined rows.
     """
     spark = store.spark
     hist = stored_history(store, spec)
     src = read_table(spark, folder, spec.source)
     wm, delta, repeated, changes, src = history_step(spark, folder, spec, hist, src, run_ts,
-                                                     store.read("load_marks"))
+                                                     store.read("load_marks"), keys_return)
     new_hist = store.replace(spec.history, changes.history)
     store.replace(f"{spec.history}_keys", key_snapshot_of(src, spec))
-    store.append(f"{spec.history}_quarantine", repeated.withColumn("quarantined_at", ts_lit(run_ts)))
+    store.write_batches(f"{spec.history}_quarantine",
+                        repeated.withColumns({"quarantined_at": ts_lit(run_ts),
+                                              "batch": F.lit(f"{wm:%Y%m%d%H%M%S}")}), "batch")
     top = delta.agg(F.max("t")).first()[0]
     new_mark = max(wm, top) if top is not None else wm
     return new_hist, new_mark
@@ -127,19 +130,19 @@ def snapshot_dates(snaps: DataFrame, after: dt.datetime) -> list[dt.datetime]:
 
 
 def apply_snapshot(hist: DataFrame, day_rows: DataFrame, day: dt.datetime,
-                   spec: DimensionSpec = TERMINALS):
+                   spec: DimensionSpec = TERMINALS, keys_return: bool = False):
     """One snapshot date: its rows are the delta and the live keys; t = d = the date."""
     delta, repeated = split_repeated(day_rows.withColumn("t", ts_lit(day)), spec.key)
-    changes = scd2_apply(hist, delta, live_keys(day_rows, spec.key), spec, day)
+    changes = scd2_apply(hist, delta, live_keys(day_rows, spec.key), spec, day, keys_return)
     return changes, repeated
 
 
 def apply_snapshots(hist: DataFrame, snaps: DataFrame, after: dt.datetime,
-                    spec: DimensionSpec = TERMINALS, checkpoint_steps: bool = True):
+                    spec: DimensionSpec = TERMINALS, checkpoint_steps: bool = True, keys_return: bool = False):
     """Apply the snapshot dates after ``after`` to ``hist`` in date order.
 
-    Returns (history, repeated rows, last date applied or ``after``).  When
-    no key has more than one open live version, all dates are applied in one
+    Returns (history, repeated rows, last date applied or ``after``).  When deleted
+    keys stay deleted and no key has more than one open live version, all dates are applied in one
     windowed pass; otherwise date by date, each step checkpointed so the plan
     does not grow with the number of dates.
     """
@@ -151,26 +154,29 @@ def apply_snapshots(hist: DataFrame, snaps: DataFrame, after: dt.datetime,
     repeated = pending.join(
         listing.where(F.col("n") > 1).select(F.col(K).alias("_q"), F.col("d").alias("_qd")),
         (strip_key(spec.key) == F.col("_q")) & (F.col("file_date") == F.col("_qd")), "left_semi")
-    if max_open_versions(hist, spec.key) <= 1:
+    if not keys_return and max_open_versions(hist, spec.key) <= 1:
         return snapshot_backfill(pending, spec, hist=hist, after=after), repeated, last
     for day in snapshot_dates(pending, after):
-        changes, _ = apply_snapshot(hist, pending.where(F.col("file_date") == ts_lit(day)), day, spec)
+        changes, _ = apply_snapshot(hist, pending.where(F.col("file_date") == ts_lit(day)), day, spec,
+                                    keys_return)
         hist = changes.history.checkpoint() if checkpoint_steps else changes.history
     return hist, repeated, last
 
 
 def load_snapshots(store: WarehouseStore, snaps: DataFrame, after: dt.datetime,
-                   spec: DimensionSpec = TERMINALS) -> tuple[DataFrame, dt.datetime]:
+                   spec: DimensionSpec = TERMINALS, keys_return: bool = False) -> tuple[DataFrame, dt.datetime]:
     """Apply every snapshot date after ``after`` in date order; returns (history, mark).
 
     Dates that the stored history already holds are not applied again, even if
     the load that wrote it stopped before its mark was recorded.
     """
     after = max(after, store.reached(spec.history) or after)
-    hist, repeated, last = apply_snapshots(stored_history(store, spec), snaps, after, spec)
+    hist, repeated, last = apply_snapshots(stored_history(store, spec), snaps, after, spec,
+                                           keys_return=keys_return)
     if last == after:
         return hist, after
-    store.append(f"{spec.history}_quarantine", repeated)
+    store.write_batches(f"{spec.history}_quarantine",
+                        repeated.withColumn("batch", F.date_format("file_date", "yyyyMMdd")), "batch")
     return store.replace(spec.history, hist, reached=last), last
 
 
@@ -212,6 +218,74 @@ def latest_snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "terminal_snap").agg(F.max("file_date").alias("latest_dt"))
 
 
+# ------------------------------------------------- all histories together
+
+def uniform_versions(hist: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Versions in one layout for every dimension, the tracked attributes as an array of text."""
+    return hist.select(F.lit(spec.table).alias("table_name"), strip_key(spec.key).alias("key"),
+                       F.array(*[F.col(c).cast("string") for c in spec.tracked]).alias("attributes"),
+                       "effective_from", "effective_to", "deleted_flg")
+
+
+def load_dimensions(store: WarehouseStore, folder: str, run_ts: dt.datetime = RUN_TS,
+                    keys_return: bool = False) -> dict[str, dt.datetime]:
+    """Load the four histories; returns their new marks (not yet recorded)."""
+    marks = {spec.table: load_dimension(store, folder, spec, run_ts, keys_return)[1]
+             for spec in (CARDS, ACCOUNTS, CLIENTS)}
+    after = stored_mark(store.read("load_marks"), TERMINALS.table)
+    snaps = read_table(store.spark, folder, "terminal_snap")
+    marks[TERMINALS.table] = load_snapshots(store, snaps, after, keys_return=keys_return)[1]
+    return marks
+
+
+def all_versions(store: WarehouseStore) -> DataFrame:
+    """Every version of the four histories in one layout."""
+    cards, *others = [uniform_versions(stored_history(store, spec), spec)
+                      for spec in (CARDS, ACCOUNTS, CLIENTS, TERMINALS)]
+    for part in others:
+        cards = cards.unionByName(part)
+    return cards
+
+
+def load_dims_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """All dimension loads, with deleted keys coming back to life when their source shows them again."""
+    store = WarehouseStore(spark, new_run_dir(spark, "load-returning"), seed_folder=folder)
+    record_marks(store, folder, load_dimensions(store, folder, keys_return=True))
+    return all_versions(store)
+
+
+def source_differences(hist: DataFrame, src: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Keys whose live versions and source rows disagree, with the problem.
+
+    All rows of a key agree exactly when their least and greatest attributes are
+    equal, so one partially aggregated pass finds every difference without
+    pairing rows.
+    """
+    attrs = F.struct(*spec.tracked).alias("a")
+    rows = (src.select(strip_key(spec.key).alias("key"), attrs, F.lit(True).alias("in_source"))
+            .unionByName(hist.where(is_open_live())
+                         .select(strip_key(spec.key).alias("key"), attrs, F.lit(False).alias("in_source"))))
+    found = rows.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.max("in_source").alias("sourced"), F.min("in_source").alias("only_sourced"),
+        F.min("a").alias("least"), F.max("a").alias("greatest"))
+    problem = (F.when(F.col("only_sourced"), "missing").when(~F.col("sourced"), "surplus")
+               .when(~F.col("least").eqNullSafe(F.col("greatest")), "different"))
+    return (found.select(F.lit(spec.table).alias("table_name"), "key", problem.alias("problem"))
+            .where(F.col("problem").isNotNull()))
+
+
+def source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys on which the loaded card, account and holder histories disagree with the bank's sources."""
+    store = WarehouseStore(spark, new_run_dir(spark, "reconcile"), seed_folder=folder)
+    marks, out = {}, None
+    for spec in (CARDS, ACCOUNTS, CLIENTS):
+        hist, marks[spec.table] = load_dimension(store, folder, spec)
+        part = source_differences(hist, read_table(spark, folder, spec.source), spec)
+        out = part if out is None else out.unionByName(part)
+    record_marks(store, folder, marks)
+    return out
+
+
 # ------------------------------------------------------------ SCD2 parts
 
 def _account_step(spark: SparkSession, folder: str):
@@ -363,6 +437,23 @@ SCD2_TOMBSTONES_SQL = scd2_sql(ACCOUNTS, RUN_TS, "tombstones")
 SCD2_CLOSE_DELETED_SQL = scd2_sql(ACCOUNTS, RUN_TS, "closed_deleted")
 JOIN_CURRENT_SQL = scd2_sql(ACCOUNTS, RUN_TS, "pairs")
 
+
+
+def _reconciliation_sql(spec: DimensionSpec) -> str:
+    differs = " OR ".join(f"s.{c} IS DISTINCT FROM v.{c}" for c in spec.tracked)
+    return f"""
+SELECT DISTINCT '{spec.table}' AS table_name, coalesce(rtrim(s.{spec.key}), rtrim(v.{spec.key})) AS key,
+       CASE WHEN v.deleted_flg IS NULL THEN 'missing' WHEN s.create_dt IS NULL THEN 'surplus' ELSE 'different' END
+         AS problem
+FROM {spec.source} s FULL JOIN (
+  SELECT * FROM ({scd2_sql(spec, RUN_TS)})
+  WHERE effective_to = TIMESTAMP '2999-12-31 23:59:59' AND deleted_flg = 'N') v
+  ON rtrim(s.{spec.key}) = rtrim(v.{spec.key})
+WHERE v.deleted_flg IS NULL OR s.create_dt IS NULL OR {differs}"""
+
+
+SOURCE_RECONCILIATION_SQL = " UNION ALL ".join(map(_reconciliation_sql, (CARDS, ACCOUNTS, CLIENTS)))
+
 CHANGED_KEYS_SQL = """
 WITH m AS (SELECT coalesce(max(last_update_dt), TIMESTAMP '1899-01-01') AS wm
            FROM load_marks WHERE upper(table_name) = 'CLIENTS'),

@@ -26,7 +26,7 @@ from cardwatch.sources.delimited import classify_lines, parsed_rows, rejected_li
 from cardwatch.sources.deliveries import oldest_delivery, pending_deliveries
 from cardwatch.sources.layers import layers_of
 from cardwatch.sources.store import WarehouseStore
-from cardwatch.specs import CARDS, CLIENTS, TRANSACTIONS, TXN_FIELDS
+from cardwatch.specs import ACCOUNTS, CARDS, CLIENTS, MARK_SEED, TRANSACTIONS, TXN_FIELDS
 from cardwatch.tables import read_table, stored_mark
 
 FACT_COLUMNS = list(TRANSACTIONS.columns)
@@ -89,6 +89,48 @@ def load_transactions(store: WarehouseStore, folder: str,
     return appended, new_mark
 
 
+def unseen_transactions(rows: DataFrame, fact: DataFrame) -> DataFrame:
+    """The first delivered row of each transaction id that ``fact`` doesn't hold, however late it comes.
+
+    The fact is first reduced to the delivered ids, so only those are shuffled.
+    """
+    order = F.struct("file_date", "file_name", "line_no", *[c for c in TXN_FIELDS if c != "transaction_id"])
+    first = rows.groupBy("transaction_id").agg(F.min(order).alias("r")).select("transaction_id", "r.*")
+    known = fact.select("transaction_id").join(first.select("transaction_id"), "transaction_id", "left_semi")
+    return (first.join(known, "transaction_id", "left_anti")
+            .select(*TXN_FIELDS, F.col("file_date").alias("stage_dt"), "file_name"))
+
+
+def load_unseen_transactions(store: WarehouseStore, folder: str) -> tuple[DataFrame, dt.datetime]:
+    """Append every delivered operation not yet in the fact; returns (appended rows, new mark).
+
+    Rows are appended by id, so a load run again after a stop adds only what is missing.
+    """
+    mark = stored_mark(store.read("load_marks"), TRANSACTIONS.table)
+    classified = with_file_date(classify_lines(read_table(store.spark, folder, "txn_lines")))
+    nameless = F.col("transaction_id").isNull() | F.col("transaction_date").isNull()
+    reason = (F.when(F.col("status").isin("fields", "value"), F.col("status"))
+              .when((F.col("status") == "ok") & nameless, F.lit("no id or time")))
+    rejects = (classified.select("file_name", "line_no", "line", reason.alias("reason"),
+                                 batch_label("file_date").alias("batch")).where(F.col("reason").isNotNull()))
+    store.write_batches("txn_line_rejects", rejects, "batch")
+    rows = classified.where((F.col("status") == "ok") & ~nameless)
+    fact = full_fact(store)
+    appended = store.replace("fact_transactions_added", unseen_transactions(rows, fact))
+    store.append("fact_transactions", appended.withColumn("batch", batch_label("stage_dt")), "batch")
+    newest = (fact.select("transaction_date").unionByName(appended.select("transaction_date"))
+              .where(F.col("transaction_date") > ts_lit(mark)).agg(F.max("transaction_date")).first()[0])
+    return appended, newest or mark
+
+
+def load_facts_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered operation that the fact doesn't hold yet; returns the appended rows."""
+    store = WarehouseStore(spark, new_run_dir(spark, "load-unseen"), seed_folder=folder)
+    appended, mark = load_unseen_transactions(store, folder)
+    record_marks(store, folder, {TRANSACTIONS.table: mark})
+    return appended
+
+
 def load_fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Parse pending deliveries and append the operations past the mark; returns the appended rows."""
     store = WarehouseStore(spark, new_run_dir(spark, "load-transactions"), seed_folder=folder)
@@ -332,6 +374,14 @@ FROM p JOIN b ON b.file_date = p.file_date JOIN st ON st.i = b.i - 1
 WHERE p.transaction_date > st.mark
 """)
 
+LOAD_FACTS_CORRECTED_SQL = _PARSED_LINES_SQL + """
+SELECT transaction_id, transaction_date, amount, card_num, operation_type, operation_result, terminal_id,
+       file_date AS stage_dt, file_name
+FROM k WHERE status = 'ok' AND transaction_date IS NOT NULL AND transaction_id IS NOT NULL
+  AND transaction_id NOT IN (SELECT transaction_id FROM card_txns WHERE transaction_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_date, file_name, line_no) = 1
+"""
+
 FRESH_DELIVERY_ROWS_SQL = _PARSED_LINES_SQL + """
 SELECT file_name, line_no, transaction_id, transaction_date, amount, card_num, operation_type,
        operation_result, terminal_id, file_date AS stage_dt
@@ -368,6 +418,22 @@ SELECT schema_name, table_name, greatest(last_update_dt, mx.m) AS last_update_dt
 FROM load_marks LEFT JOIN mx ON mx.t = upper(table_name)
 """
 
+_SINGLE_CHANGE_SQL = """
+  SELECT '{table}' AS t, max(t) AS m FROM (
+    SELECT max(coalesce(update_dt, create_dt)) AS t FROM {source}
+    WHERE coalesce(update_dt, create_dt) > (SELECT max(last_update_dt) FROM load_marks WHERE upper(table_name) = '{table}')
+    GROUP BY rtrim({key}) HAVING count(*) = 1)"""
+
+WAREHOUSE_INCREMENT_MARKS_SQL = (_PARSED_LINES_SQL + ", mx AS (" + " UNION ALL ".join(
+    _SINGLE_CHANGE_SQL.format(table=s.table, source=s.source, key=s.key) for s in (CARDS, ACCOUNTS, CLIENTS)) + """
+  UNION ALL SELECT 'TERMINALS', max(file_date) FROM terminal_snap
+  UNION ALL SELECT 'TRANSACTIONS', max(transaction_date) FROM k WHERE status = 'ok'
+  UNION ALL SELECT 'PASSPORT_BLACKLIST', max(date_trunc('day', "date")::TIMESTAMP) FROM blacklist_rows
+            WHERE passport IS NOT NULL)
+SELECT schema_name, table_name, greatest(last_update_dt, mx.m) AS last_update_dt
+FROM load_marks LEFT JOIN mx ON mx.t = upper(table_name)
+""")
+
 DUPLICATE_FACTS_SQL = """
 SELECT transaction_id, transaction_date, amount, card_num, operation_type, operation_result,
        terminal_id, stage_dt, file_name, count(*) AS copies
@@ -396,6 +462,10 @@ FROM p JOIN b ON b.stage_dt = p.stage_dt JOIN st ON st.i = b.i - 1
 WHERE p.block_date > st.mark
 """
 
+BLACKLIST_LOAD_AFTER_RESET_SQL = LOAD_FACT_BLACKLIST_SQL.replace(
+    "(SELECT max(last_update_dt) FROM load_marks WHERE upper(table_name) = 'PASSPORT_BLACKLIST')",
+    f"TIMESTAMP '{MARK_SEED}'")
+
 BLACKLIST_FIRST_ENTRY_SQL = """
 SELECT rtrim(passport) AS passport_num, min(date_trunc('day', "date")::TIMESTAMP) AS first_block,
        count(DISTINCT file_date) AS deliveries

@@ -154,5 +154,6 @@ class WarehouseStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(batch_col).parquet(self._files_path(name)))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self._files_path(name))
+    def append(self, name: str, df: DataFrame, batch_col: str | None = None) -> None:
+        """Add rows; ``batch_col`` partitions them as ``write_batches`` does, replacing nothing."""
+        df.write.mode("append").parquet(self._files_path(name), partitionBy=batch_col)
