@@ -102,8 +102,10 @@ def test_backoff_model(spark, docs):
     for row in full:
         base = sum(math.log10((counts[t] + 0.1) / space) for t in tokens(TEXTS[row["doc_id"]]))
         assert row["base_score"] == pytest.approx(base)
-    scores = {r["doc_id"]: r["score"] for r in joined}
-    assert all(r["score"] == pytest.approx(scores[r["doc_id"]]) for r in full)
+    few_words = backoff_model.score_documents(docs, training, Scratch(spark, "test"), vocabulary_size=5).collect()
+    for rows in (joined, few_words):
+        scores = {r["doc_id"]: (r["n_known"], r["score"]) for r in rows}
+        assert all((r["n_known"], r["score"]) == pytest.approx(scores[r["doc_id"]]) for r in full)
 
 
 def test_additive_model_learns_and_survives_odd_input(docs):
