@@ -259,13 +259,28 @@ def _join_slices(table: pa.Table) -> pa.Table:
             shingle_sets(block, SHINGLE_WORDS)]
     close = TokenGroupMatrix(sets).links(LEAST_PERCENT)
     part = table.column("part").to_numpy()
-    if part.min() != part.max():
+    if table.column("i")[0] != table.column("j")[0]:
         close &= part[:, None] != part
     ids, copies = table.column("doc_id").to_numpy(), table.column("copies").to_numpy()
     roots = smallest_connected(ids, (np.append(np.flatnonzero(row), k) for k, row in enumerate(close) if row.any()))
     return pa.table({"doc_id": ids, "links": close @ copies, "root": roots})
 
 
+def family_slices(families: DataFrame) -> DataFrame:
+    """Deal each family of ``families`` (doc_id, family, copies, tag) into slices and pair these up.
+
+    Slice ``i`` meets slice ``j`` once; links inside a slice are found where it
+    meets itself.  Hashed ids make slices of like size, however many documents
+    share a shingle.
+    """
+    slices = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
+    return (families.join(families.groupBy("family").agg(F.count("*").alias("n")), "family")
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), slices).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+            .select("doc_id", "family", "copies", "tag", "part", F.least("part", "other").alias("i"),
+                    F.greatest("part", "other").alias("j")))
+
+
 def similar_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
     """Link the rows of ``docs`` (doc_id, text) whose shingle sets are similar enough.
 
@@ -286,15 +301,7 @@ def similar_documents(docs: DataFrame, scratch: Scratch) -> DataFrame:
     families = scratch.save(connected_components(links, scratch)
                             .withColumnsRenamed({"node": "doc_id", "component": "family"})
                             .join(firsts.select("doc_id", "copies", F.get("rarest", F.lit(0)).alias("tag")), "doc_id"))
-    slices = F.ceil(F.col("n") / SLICE_ROWS).cast("int")
-    sized = families.join(families.groupBy("family").agg(F.count("*").alias("n")), "family")
-    part = F.pmod(F.xxhash64("tag"), slices).cast("int")
-    # Slice i meets slice j once; links inside a slice are found where it meets itself.
-    placed = (sized.withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-              .select("doc_id", "family", "copies", "tag", "part", F.least("part", "other").alias("i"),
-                      F.greatest("part", "other").alias("j")))
-    found = scratch.save(docs.select("doc_id", "text").join(placed.hint("shuffle_hash"), "doc_id")
+    found = scratch.save(docs.select("doc_id", "text").join(family_slices(families).hint("shuffle_hash"), "doc_id")
                          .groupBy("family", "i", "j")
                          .applyInArrow(_join_slices, "doc_id long, links long, root long"))
     components = connected_components(found.select(F.col("doc_id").alias("a"), F.col("root").alias("b")), scratch)

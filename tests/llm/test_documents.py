@@ -45,6 +45,23 @@ def test_similar_documents(spark, docs):
         k: (len(s), component[k]) for k, s in sets.items()}
 
 
+def test_large_families_are_sliced(spark, monkeypatch):
+    """Slices stay small though all documents share a shingle, and links count once however many slices there are."""
+    family = spark.range(5000).selectExpr("id AS doc_id", "0L AS family", "1L AS copies", "7L AS tag")
+    sizes = jaccard_join.family_slices(family).groupBy("i", "j").count().collect()
+    assert max(r["count"] for r in sizes) < 3 * jaccard_join.SLICE_ROWS
+
+    monkeypatch.setattr(jaccard_join, "SLICE_ROWS", 4)
+    words = [f"word{k}" for k in range(60)]
+    texts = [" ".join([*words[:3 * k], "other", *words[3 * k + 1:]]) for k in range(20)]
+    sets = [{tuple(w[i:i + 5]) for i in range(56)} for w in map(str.split, texts)]
+    links = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
+    assert max(links) > 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = jaccard_join.similar_documents(docs, Scratch(spark, "test")).collect()
+    assert {r["doc_id"]: r["n_links"] for r in got} == dict(enumerate(links))
+
+
 def test_repeated_passages(spark, docs):
     seen, want = {}, {}
     for k, text in enumerate(TEXTS):
