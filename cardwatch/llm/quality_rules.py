@@ -20,7 +20,6 @@ from cardwatch.llm.text import Block, blocks, mix, prefix_hashes, range_hash, wi
 from cardwatch.tables import read_table
 
 BUCKETS = 1 << 14
-TRUSTED_SAMPLE = 20_000
 THRESHOLD = -0.06
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -56,12 +55,12 @@ def _keep_pairs_inside(firsts: np.ndarray, n_words: int) -> np.ndarray:
 def ngram_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-gram counts of all documents and of the trusted ones.
 
-    ``trusted`` holds a bounded number of distinct ``doc_id`` values and is
-    broadcast.  Each task adds up its own counts first, so the shuffle carries
-    at most one row per bucket and task, and the driver gets one per bucket.
+    ``trusted`` holds distinct ``doc_id`` values.  Each task adds up its own
+    counts first, so their shuffle carries at most one row per bucket and task,
+    and the driver gets one per bucket.
     """
     marked = (docs.select("doc_id", "text")
-              .join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("trusted"))), "doc_id", "left")
+              .join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
               .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +168,9 @@ def keep_good_documents(docs: DataFrame, ratios: np.ndarray, threshold: float =
     return docs.mapInArrow(keep, docs.schema)
 
 
-def trusted_documents(spark: SparkSession, folder: str, limit: int = TRUSTED_SAMPLE) -> DataFrame:
-    """Documents that people marked as good; at most ``limit`` of them, in an order that ids fix."""
-    return (read_table(spark, folder, "labels").where("quality = 1 and doc_id is not null")
-            .select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+def trusted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents that people marked as good."""
+    return read_table(spark, folder, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,6 +97,16 @@ def test_base_rules(docs):
             len(repeated), failed, not failed)
 
 
+def test_all_good_documents_are_trusted(spark, tmp_path):
+    labels = spark.range(25_000).selectExpr("id AS doc_id", "CAST(id % 10 > 0 AS INT) AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    trusted = quality_rules.trusted_documents(spark, str(tmp_path))
+    assert trusted.count() == 22_500
+    docs = spark.range(25_000).selectExpr("id AS doc_id", "'word' AS text")
+    corpus, target = quality_rules.ngram_counts(docs, trusted)
+    assert (corpus.sum(), target.sum()) == (25_000, 22_500)
+
+
 def test_mix_meets_targets(docs):
     rows = source_mixing.mix_sources(docs).collect()
     sizes = {k: len(WORD.findall(t or "")) for k, t in enumerate(TEXTS)}
