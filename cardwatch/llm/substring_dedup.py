@@ -1,10 +1,9 @@
 """Remove passages that an earlier document already contains.
 
 A byte goes if it belongs to a string of ``length`` bytes that also starts in a
-document with a smaller id.  That is what the longest-previous-factor array
-tells: in suffix order, the nearest suffixes from earlier documents share the
-longest beginnings, and a factor of at least ``length`` marks a repeat.  Only
-beginnings of ``length`` bytes matter, so suffixes are sorted to that depth.
+document with a smaller id.  Only beginnings of ``length`` bytes matter, so
+suffixes are sorted to that depth; of equal ones the earliest document keeps its
+bytes.  No longest-previous-factor array is needed for that.
 
 Sorting all suffixes of a corpus would be wasteful, as most occur once.  Each
 string of ``length`` bytes is therefore filed under the smallest hash of the
