@@ -21,10 +21,10 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self.spark, self.folder, self.count = spark, new_run_dir(spark, label), 0
 
-    def save(self, frame: DataFrame) -> DataFrame:
+    def save(self, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count}"
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(frame.schema).parquet(path)
 
 
