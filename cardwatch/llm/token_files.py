@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import io
 import os
+import string
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -37,11 +38,11 @@ from cardwatch.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
-FILE_BYTES = 128 << 20
+FILE_BYTES = 64 << 20
 SEGMENT_IDS = 1 << 23
 BLOCK_IDS = 1 << 20
 BLOCKS_PER_TASK = 8
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 
 MAGIC = b"TOKENS01"
 # A document without an id is filed under this one.
@@ -56,43 +57,58 @@ class TokenFileError(ValueError):
 
 # ------------------------------------------------------------------- words
 
-class WordTokenizer:
-    """Ids of whole texts, tokenizing each distinct word once.
+def _byte_characters() -> dict[int, str]:
+    """Byte-level models write bytes that have no visible Latin-1 character as characters from U+0100 on."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return dict(zip((b for b in range(256) if b not in visible), map(chr, count(256))))
 
-    For tokenizers that drop white space and never join words across it.  A text that could
-    hold a special token is encoded as a whole.
+
+class WordTokenizer(dict):
+    """Ids of whole texts; the ids of each distinct word are worked out once and kept.
+
+    For byte-level models that lower letters, drop white space and cut between letters and
+    other characters.  Words of letters go straight to the model; the rest, and texts that
+    could hold a special token, take the tokenizer's whole way.  Ids are packed as
+    little-endian 32-bit numbers.
     """
 
+    BYTE_CHARACTERS = _byte_characters()
+    # An apostrophe can belong to the letters after it.
+    MARKS = string.punctuation.replace("'", "").encode()
+
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.parts: dict[bytes, bytes] = {}
-        self.words: dict[bytes, bytes] = {}
+        self.tokenize, self.normalize = self.tokenizer.model.tokenize, self.tokenizer.normalizer.normalize_str
 
-    def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def whole(self, text: bytes) -> bytes:
+        ids = self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, words: set[bytes]) -> None:
+    def __missing__(self, word: bytes) -> bytes:
         """Words share the ids of their letters and of the marks that follow these."""
-        cut = {}
-        for word in words:
-            letters = word.rstrip(b".,:;!?")
-            plain = letters.isalpha() or letters.decode().isalpha()
-            cut[word] = (letters.lower(), word[len(letters):]) if plain else (word, b"")
-        new = list({p for pair in cut.values() for p in pair if p and p not in self.parts})
-        self.parts.update(zip(new, self._ids(new), strict=True))
-        self.parts[b""] = b""
-        self.words.update((word, self.parts[a] + self.parts[b]) for word, (a, b) in cut.items())
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of UTF-8 texts as little-endian 32-bit numbers."""
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            self.parts.clear()
-        split = [[] if b"<|" in t else t.split() for t in texts]
-        self._learn({w for words in split for w in words if w not in self.words})
-        return [b"".join([self.words[w] for w in words]) if words else self._ids([t])[0] if t else b""
-                for t, words in zip(texts, split, strict=True)]
+        letters = word.rstrip(self.MARKS)
+        if len(letters) < len(word) and letters and letters.decode().isalpha():
+            found = self[letters] + self[word[len(letters):]]
+        elif word.isalpha():
+            lower = word.lower()
+            found = self._pack(lower.decode()) if lower == word else self[lower]
+        elif word.isascii() or not word.decode().isalpha() or not (lower := self.normalize(word.decode())).isalpha():
+            found = self.whole(word)
+        else:
+            found = self._pack(lower.encode().decode("latin-1").translate(self.BYTE_CHARACTERS))
+        self[word] = found
+        return found
+
+    def _pack(self, written: str) -> bytes:
+        ids = [token.id for token in self.tokenize(written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a UTF-8 text."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return self.whole(text) if b"<|" in text else b"".join(map(self.__getitem__, text.split()))
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -263,12 +279,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, scratch: Scr
         words, writer, name, first_doc = _tokenizer(tokenizer), None, f"{uuid.uuid4().hex}.tokens", None
         for block in blocks(batches):
             data = block.data.tobytes()
-            texts = [data[a:b] for a, b in pairwise(block.offsets.tolist())]
-            for doc_id, ids in zip(block.rows.column("doc_id").to_pylist(), words.encode(texts), strict=True):
+            for doc_id, (a, b) in zip(block.rows.column("doc_id").to_pylist(), pairwise(block.offsets.tolist()), strict=True):
                 if writer is None:
                     writer, first_doc = TokenFileWriter(store.open_output_stream(f"{root}/{name}", compression=None),
                                                         segment_ids, block_ids), doc_id
-                writer.add(doc_id, ids + end)
+                writer.add(doc_id, words.encode(data[a:b]) + end)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}", "first_doc": first_doc,

@@ -24,8 +24,9 @@ def definition():
 
 def test_words_give_the_ids_of_whole_texts(definition):
     library = Tokenizer.from_str(definition)
-    got = WordTokenizer(definition).encode([(t or "").encode() for t in TEXTS])
-    for text, ids in zip(TEXTS, got, strict=True):
+    words = WordTokenizer(definition)
+    for text in TEXTS:
+        ids = words.encode((text or "").encode())
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids, text
 
 
