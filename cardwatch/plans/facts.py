@@ -33,8 +33,10 @@ FACT_COLUMNS = list(TRANSACTIONS.columns)
 BLACKLIST_COLUMNS = ["passport_num", "block_date", "stage_dt"]
 
 
-def batch_label(c: str):
-    return F.date_format(c, "yyyyMMdd")
+def batch_label(c: str, per_file: bool = False):
+    """The batch of a row: its delivery date, or with ``per_file`` its delivery file."""
+    day = F.date_format(c, "yyyyMMdd")
+    return F.concat_ws("-", day, "file_name") if per_file else day
 
 
 # ------------------------------------------------------------ transactions
@@ -54,13 +56,16 @@ def transaction_batches(rows: DataFrame, fact: DataFrame, mark: dt.datetime):
 
 def load_transactions(store: WarehouseStore, folder: str,
                       after_write: Callable[[], None] | None = None,
-                      lines: DataFrame | None = None, run_ts: dt.datetime = RUN_TS) -> tuple[DataFrame, dt.datetime]:
+                      lines: DataFrame | None = None, run_ts: dt.datetime = RUN_TS,
+                      batch_per_file: bool = False) -> tuple[DataFrame, dt.datetime]:
     """Load the pending transaction lines into the fact; returns (appended rows, new mark).
 
     Lines are parsed once (kept in memory or on local disk for the run) and
     feed the quarantine of rejected lines, the fact rows by batch, the
     per-batch marks and the archive log, written in that order.
     ``after_write`` is called between the fact write and the mark writes.
+    With ``batch_per_file`` a file's rows are replaced only by the same file,
+    so files of one date can arrive in different runs.
     """
     spark = store.spark
     mark = stored_mark(store.read("load_marks"), TRANSACTIONS.table)
@@ -69,18 +74,18 @@ def load_transactions(store: WarehouseStore, folder: str,
     classified = with_file_date(classify_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     rejects = (classified.where(F.col("status").isin("fields", "value"))
                .select("file_name", "line_no", "line", F.col("status").alias("reason"),
-                       batch_label("file_date").alias("batch")))
+                       batch_label("file_date", batch_per_file).alias("batch")))
     store.write_batches("txn_line_rejects", rejects, "batch")
     parsed = classified.where(F.col("status") == "ok").select("file_name", "line_no", *TXN_FIELDS, "file_date")
     out, th = transaction_batches(parsed, fact, mark)
-    store.write_batches("fact_transactions", out.withColumn("batch", batch_label("stage_dt")), "batch")
+    store.write_batches("fact_transactions", out.withColumn("batch", batch_label("stage_dt", batch_per_file)), "batch")
     if after_write is not None:
         after_write()
     th = th.checkpoint()
     store.write_batches("transactions_batch_marks", th.withColumn("batch", batch_label("file_date")), "batch")
     archived = (classified.select("file_name", "file_date").distinct()
                 .withColumn("archived_at", ts_lit(run_ts)))
-    store.write_batches("transactions_archive", archived.withColumn("batch", batch_label("file_date")), "batch")
+    store.write_batches("transactions_archive", archived.withColumn("batch", batch_label("file_date", batch_per_file)), "batch")
     classified.unpersist()
     top = th.agg(F.max("mark_after")).first()[0]
     new_mark = max(mark, top) if top is not None else mark

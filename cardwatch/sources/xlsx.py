@@ -14,7 +14,7 @@ import datetime as dt
 import io
 import re
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -106,7 +106,7 @@ def _convert(value, kind: str):
     return str(value)
 
 
-def read_workbooks(spark: SparkSession, paths: str, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+def read_workbooks(spark: SparkSession, paths: str | Sequence[str], columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Rows of the first sheet of every workbook under ``paths``.
 
     ``columns`` maps a header name to (output name, Spark type).  Output:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["card_txns", "txn_lines", "card_src", "account_src", "holder_src", "card_hist",
           "account_hist", "holder_hist", "terminal_hist", "terminal_snap", "blacklist_rows",
-          "load_marks"]
+          "load_marks", "blacklist_pending", "txn_resent", "pages", "documents"]
 
 
 def data_dir(name: str) -> str:
