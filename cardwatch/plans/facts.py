@@ -320,7 +320,7 @@ def key_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------- the results stated in SQL (DuckDB dialect)
 
-_PARSED_LINES_SQL = """
+PARSED_LINES_SQL = """
 WITH l AS (
   SELECT file_name, line_no, line, string_split(line, ';') AS f FROM txn_lines),
 c AS (
@@ -344,25 +344,25 @@ k AS (
          strptime(substr(split_part(file_name, '_', -1), 1, 8), '%d%m%Y') AS file_date
   FROM t)"""
 
-DELIMITED_SCAN_SQL = _PARSED_LINES_SQL + """
+DELIMITED_SCAN_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, transaction_id, transaction_date, amount, card_num, operation_type,
        operation_result, terminal_id
 FROM k WHERE status = 'ok'
 """
 
-TXN_LINE_REJECTS_SQL = _PARSED_LINES_SQL + """
+TXN_LINE_REJECTS_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, line, status AS reason FROM k WHERE status IN ('fields', 'value')
 """
 
 _TXN_MARK_SQL = "(SELECT max(last_update_dt) FROM load_marks WHERE upper(table_name) = 'TRANSACTIONS')"
 
-LATE_ROWS_SQL = _PARSED_LINES_SQL + """
+LATE_ROWS_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, transaction_id, transaction_date, card_num, file_date
 FROM k WHERE status = 'ok' AND transaction_date <= """ + _TXN_MARK_SQL + "\n"
 
 # Batches in delivery-date order; each appends rows past the current mark and
 # the mark becomes the greatest time in the fact so far.
-LOAD_FACT_TRANSACTIONS_SQL = ("WITH RECURSIVE" + _PARSED_LINES_SQL[len("\nWITH"):] + """,
+LOAD_FACT_TRANSACTIONS_SQL = ("WITH RECURSIVE" + PARSED_LINES_SQL[len("\nWITH"):] + """,
 p AS (SELECT * FROM k WHERE status = 'ok'),
 b AS (SELECT file_date, row_number() OVER (ORDER BY file_date) AS i
       FROM (SELECT DISTINCT file_date FROM p)),
@@ -379,7 +379,7 @@ FROM p JOIN b ON b.file_date = p.file_date JOIN st ON st.i = b.i - 1
 WHERE p.transaction_date > st.mark
 """)
 
-LOAD_FACTS_CORRECTED_SQL = _PARSED_LINES_SQL + """
+LOAD_FACTS_CORRECTED_SQL = PARSED_LINES_SQL + """
 SELECT transaction_id, transaction_date, amount, card_num, operation_type, operation_result, terminal_id,
        file_date AS stage_dt, file_name
 FROM k WHERE status = 'ok' AND transaction_date IS NOT NULL AND transaction_id IS NOT NULL
@@ -387,7 +387,7 @@ FROM k WHERE status = 'ok' AND transaction_date IS NOT NULL AND transaction_id I
 QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY file_date, file_name, line_no) = 1
 """
 
-FRESH_DELIVERY_ROWS_SQL = _PARSED_LINES_SQL + """
+FRESH_DELIVERY_ROWS_SQL = PARSED_LINES_SQL + """
 SELECT file_name, line_no, transaction_id, transaction_date, amount, card_num, operation_type,
        operation_result, terminal_id, file_date AS stage_dt
 FROM k WHERE status = 'ok' AND transaction_date > """ + _TXN_MARK_SQL + """
@@ -411,7 +411,7 @@ SELECT 'TRANSACTIONS' AS table_name,
        greatest((SELECT max(transaction_date) FROM card_txns), """ + _TXN_MARK_SQL + """) AS last_update_dt
 """
 
-WATERMARK_TABLE_SQL = _PARSED_LINES_SQL + """,
+WATERMARK_TABLE_SQL = PARSED_LINES_SQL + """,
 mx AS (
   SELECT 'CARDS' AS t, max(coalesce(update_dt, create_dt)) AS m FROM card_src
   UNION ALL SELECT 'ACCOUNTS', max(coalesce(update_dt, create_dt)) FROM account_src
@@ -429,7 +429,7 @@ _SINGLE_CHANGE_SQL = """
     WHERE coalesce(update_dt, create_dt) > (SELECT max(last_update_dt) FROM load_marks WHERE upper(table_name) = '{table}')
     GROUP BY rtrim({key}) HAVING count(*) = 1)"""
 
-WAREHOUSE_INCREMENT_MARKS_SQL = (_PARSED_LINES_SQL + ", mx AS (" + " UNION ALL ".join(
+WAREHOUSE_INCREMENT_MARKS_SQL = (PARSED_LINES_SQL + ", mx AS (" + " UNION ALL ".join(
     _SINGLE_CHANGE_SQL.format(table=s.table, source=s.source, key=s.key) for s in (CARDS, ACCOUNTS, CLIENTS)) + """
   UNION ALL SELECT 'TERMINALS', max(file_date) FROM terminal_snap
   UNION ALL SELECT 'TRANSACTIONS', max(transaction_date) FROM k WHERE status = 'ok'

@@ -18,6 +18,7 @@ matches alerts on time, passport and type.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -88,7 +89,7 @@ CITY_ORDER = ["transaction_date", "transaction_id", "t_effective_from", "t_termi
 
 
 def city_hits(rows: DataFrame, first_visit_only: bool = True, order=None,
-              first_visit: str | None = None) -> DataFrame:
+              first_visit: str | None = None, within_seconds: int = CITY_WINDOW_SECONDS) -> DataFrame:
     """Rows of rule 3: city differs from the card's previous row, which is under an hour older.
 
     By default only a card's first visit to a city counts.  ``order`` overrides
@@ -102,7 +103,7 @@ def city_hits(rows: DataFrame, first_visit_only: bool = True, order=None,
                         depth=1, slice_by=time_slice("transaction_date"))
     hit = (F.col("t_terminal_city").isNotNull() & F.col("city_1").isNotNull()
            & (F.col("t_terminal_city") != F.col("city_1"))
-           & (F.col("time_1") > shift_seconds("transaction_date", -CITY_WINDOW_SECONDS)))
+           & (F.col("time_1") > shift_seconds("transaction_date", -within_seconds)))
     if first_visit_only:
         if first_visit is None:
             seq = first_in_group(seq, {"card": card, "city": F.col("t_terminal_city")}, order,
@@ -117,7 +118,8 @@ TERMINAL_ROW_ORDER = ["transaction_date", "transaction_id", "t_effective_from",
 
 
 def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame | None = None,
-                     attach=None, first_visit_only: bool = True) -> DataFrame:
+                     attach=None, first_visit_only: bool = True,
+                     within_seconds: int = CITY_WINDOW_SECONDS) -> DataFrame:
     """Rule 3 hits with their identity, sequencing operation x terminal rows only.
 
     Each operation has one row per valid terminal version and, after the
@@ -131,10 +133,10 @@ def city_hits_narrow(txns: DataFrame, terminals: DataFrame, chain: DataFrame | N
     """
     rows = with_terminal_city(txns.select("transaction_id", "transaction_date", "card_num", "terminal_id"),
                               terminals)
-    hits = city_hits(rows, first_visit_only, TERMINAL_ROW_ORDER)
+    hits = city_hits(rows, first_visit_only, TERMINAL_ROW_ORDER, within_seconds=within_seconds)
     # A hit is identified by its own columns: two equal operation rows are
     # copies, and of adjacent copies only the first can alert.
-    hit_cols = ["transaction_id", "transaction_date", "card_num", "t_terminal_city", "t_effective_from"]
+    hit_cols = ["transaction_id", "transaction_date", "card_num", "t_terminal_city", "t_effective_from", "time_1"]
     attach = attach or (lambda df: attach_identity(df, chain))
     combos = attach(hits.select(*hit_cols))
     first = Window.partitionBy(*hit_cols).orderBy(*[F.col(c).asc_nulls_first() for c in IDENTITY_ORDER])
@@ -146,7 +148,7 @@ def city_alerts(rows: DataFrame, report_dt, first_visit_only: bool = True) -> Da
     return alert_rows(city_hits(rows, first_visit_only), 3, report_dt)
 
 
-def probing_hits(txns: DataFrame, order=None) -> DataFrame:
+def probing_hits(txns: DataFrame, order=None, within_seconds: int = PROBING_WINDOW_SECONDS) -> DataFrame:
     """Rule 4 on the raw fact: the SUCCESS ending a run of three falling REJECTs."""
     seq = previous_rows(
         txns, strip_key("card_num"), order or ["transaction_date", "transaction_id"],
@@ -159,7 +161,7 @@ def probing_hits(txns: DataFrame, order=None) -> DataFrame:
     hit = hit & (F.col("result_1") == "REJECT") & (F.col("result_2") == "REJECT") & (F.col("result_3") == "REJECT")
     hit = hit & (F.col("amount") < F.col("amount_1")) & (F.col("amount_1") < F.col("amount_2"))
     hit = hit & (F.col("amount_2") < F.col("amount_3"))
-    hit = hit & (F.col("time_3") > shift_seconds("transaction_date", -PROBING_WINDOW_SECONDS))
+    hit = hit & (F.col("time_3") > shift_seconds("transaction_date", -within_seconds))
     return seq.where(hit)
 
 
@@ -169,7 +171,8 @@ class ReportInputs:
     """The tables the report reads, pruned to the columns it needs."""
 
     def __init__(self, spark: SparkSession, folder: str, txns: DataFrame | None = None,
-                 report_dt: dt.datetime | None = None, hist: dict | None = None):
+                 report_dt: dt.datetime | None = None, hist: dict | None = None,
+                 blacklist_rows: DataFrame | None = None):
         hist = hist or {}
 
         def table(name: str) -> DataFrame:
@@ -181,13 +184,19 @@ class ReportInputs:
         self.accounts = table("account_hist")
         self.holders = table("holder_hist")
         self.terminals = table("terminal_hist")
-        self.blacklist_rows = read_table(spark, folder, "blacklist_rows")
+        self.blacklist_rows = blacklist_rows if blacklist_rows is not None else read_table(spark, folder, "blacklist_rows")
         self.report_dt = report_dt if report_dt is not None else report_time(spark, folder)
 
         self._chain = None
         self._identity = None
         self._live = None
 
+    def over(self, txns: DataFrame) -> ReportInputs:
+        """The same tables with other operations."""
+        other = copy.copy(self)
+        other.txns, other._identity, other._live = txns, None, None
+        return other
+
     def chain(self) -> DataFrame:
         """The card -> account -> holder chain with each holder version's block days."""
         if self._chain is None:

@@ -149,6 +149,16 @@ class WarehouseStore:
         fs.mkdirs(marker)
         fs.create(jvm.org.apache.hadoop.fs.Path(marker, "_SUCCESS")).close()
 
+    def replace_files(self, name: str, df: DataFrame, batch_col: str | None = None) -> None:
+        """Put ``df`` in the place of all rows appended to ``name``, in one step.
+
+        The rows are written where the table's files go once it is dropped; the drop makes them valid.
+        """
+        drops = int(self._files_path(name)[-4:])
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+            f"{self.path(name)}/rows{drops + 1:04d}", partitionBy=batch_col)
+        self.drop(name)
+
     def write_batches(self, name: str, df: DataFrame, batch_col: str) -> None:
         """Write rows partitioned by ``batch_col``; rewriting a batch replaces it."""
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
