@@ -36,20 +36,23 @@ from cardwatch.tables import read_table, report_time
 
 TXN_COLS = ["transaction_id", "transaction_date", "amount", "card_num", "operation_type",
             "operation_result", "terminal_id"]
+# When an operation reached the warehouse, where a job needs it beside its time.
+ARRIVAL = "arrived"
 PROBING_TYPES = ("WITHDRAW", "PAYMENT")
 CITY_WINDOW_SECONDS = 3600
 PROBING_WINDOW_SECONDS = 20 * 60
 
 
 def alert_rows(df: DataFrame, rule: int, report_dt: dt.datetime | None) -> DataFrame:
-    """Project identity rows to the six report columns of ``rule``."""
+    """Project identity rows to the six report columns of ``rule``, and their arrival if they carry one."""
     return df.select(
         F.col("transaction_date").alias("event_dt"),
         F.col("h_passport_num").alias("passport"),
         full_name("h_last_name", "h_first_name", "h_patronymic").alias("fio"),
         F.col("h_phone").alias("phone"),
         F.lit(EVENT_TYPES[rule]).alias("event_type"),
-        ts_lit(report_dt).alias("report_dt"))
+        ts_lit(report_dt).alias("report_dt"),
+        *[c for c in (ARRIVAL,) if c in df.columns])
 
 
 # ------------------------------------------------------------ the rules
@@ -247,6 +250,24 @@ def rule_alerts(inp: ReportInputs, rule: int, corrected: bool = False) -> DataFr
     return alert_rows(attach_identity(hits, inp.chain()), 4, inp.report_dt)
 
 
+def arrived_report_rows(alerts: DataFrame, report: DataFrame | None) -> DataFrame:
+    """Alerts the report gains when each arrives with its operation and none is ever retracted.
+
+    ``alerts`` have ``rule`` and ``arrived``; ``report`` holds what earlier parts added.  An alert is
+    skipped when an earlier rule has one for the same time that arrived before or together with it.
+    """
+    rules = sorted(EVENT_TYPES)[:-1]
+    first = alerts.groupBy("event_dt").agg(*[F.min(F.when(F.col("rule") == r, F.col(ARRIVAL))).alias(f"_r{r}") for r in rules])
+    hidden = F.lit(False)
+    for r in rules:
+        hidden |= (F.col("rule") > r) & F.coalesce(F.col(f"_r{r}") <= F.col(ARRIVAL), F.lit(False))
+    out = alerts.join(first, "event_dt")
+    if report is not None:
+        out = out.join(report.groupBy("event_dt").agg(F.min("rule").alias("_before")), "event_dt", "left")
+        hidden |= F.coalesce(F.col("rule") > F.col("_before"), F.lit(False))
+    return out.where(~hidden).select(*REPORT_COLUMNS, "rule")
+
+
 def all_alerts(inp: ReportInputs, corrected: bool = False) -> DataFrame:
     """The four rules' alerts with their rule number in ``rule``."""
     parts = [rule_alerts(inp, r, corrected).withColumn("rule", F.lit(r)) for r in (1, 2, 3, 4)]

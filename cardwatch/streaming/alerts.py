@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key
 from cardwatch.operators.sequences import time_slice
-from cardwatch.plans.fraud import (CITY_ORDER, TXN_COLS, ReportInputs, alert_rows, city_hits,
-                                   new_report_rows, probing_hits, rule_alerts, with_terminal_city)
+from cardwatch.plans.fraud import (ARRIVAL, CITY_ORDER, FRAUD_AGREEMENT_SQL, FRAUD_AMOUNT_PROBING_SQL,
+                                   FRAUD_CITY_SQL, FRAUD_PASSPORT_SQL, TXN_COLS, ReportInputs, alert_rows, arrived_report_rows,
+                                   city_hits, new_report_rows, probing_hits, rule_alerts, with_terminal_city)
 from cardwatch.plans.identity import attach_identity
 from cardwatch.sources.store import WarehouseStore
 from cardwatch.streaming.source import TXN_SCHEMA, delivery_stream, run_available
@@ -49,8 +50,25 @@ def _empty(store: WarehouseStore, ddl: str) -> DataFrame:
     return store.spark.createDataFrame([], ddl)
 
 
+def newest_before(batch: DataFrame, tail: DataFrame) -> DataFrame:
+    """(``_k``, ``_arrived``, ``_last``): each card's newest operation before each of its arrivals in ``batch``.
+
+    One row per card and arrival enters the window, however many operations a card has.
+    """
+    card, at = strip_key("card_num").alias("_k"), F.struct("transaction_date", "transaction_id").alias("_at")
+    rows = (tail.select(card, F.lit(None).cast("timestamp_ntz").alias("_arrived"), at)
+            .unionByName(batch.select(card, F.col(ARRIVAL).alias("_arrived"), at)))
+    earlier = Window.partitionBy("_k").orderBy(F.asc_nulls_first("_arrived")).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.groupBy("_k", "_arrived").agg(F.max("_at").alias("_at"))
+            .select("_k", "_arrived", F.max("_at").over(earlier).alias("_last")).where("_arrived is not null"))
+
+
 def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int, inp: ReportInputs):
-    """Rule 3 and rule 4 alerts of one batch, given the state left by earlier batches."""
+    """Rule 3 and rule 4 alerts of one batch, given the state left by earlier batches.
+
+    If ``batch`` says when its operations arrived, an operation is late when an earlier arrival
+    brought a newer one of its card, even within the batch; else when an earlier batch did.
+    """
     spark = store.spark
     card = strip_key("card_num")
     tail = store.read_before("seq_tail", batch_id)
@@ -61,15 +79,20 @@ def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int
     if seen is None:
         seen = spark.createDataFrame([], "s_card string, s_city string")
 
-    newest = tail.groupBy(card.alias("_k")).agg(F.max(F.struct("transaction_date", "transaction_id")).alias("_last"))
-    b = batch.select(*TXN_COLS).join(newest, card == F.col("_k"), "left")
+    arrival = [c for c in (ARRIVAL,) if c in batch.columns]
+    if arrival:
+        b = batch.select(*TXN_COLS, *arrival).join(
+            newest_before(batch, tail), (card == F.col("_k")) & (F.col(ARRIVAL) == F.col("_arrived")), "left").drop("_arrived")
+    else:
+        newest = tail.groupBy(card.alias("_k")).agg(F.max(F.struct("transaction_date", "transaction_id")).alias("_last"))
+        b = batch.select(*TXN_COLS).join(newest, card == F.col("_k"), "left")
     in_order = F.col("_last").isNull() | (F.struct("transaction_date", "transaction_id") >= F.col("_last"))
     late = b.where(~in_order).drop("_k", "_last")
     fresh = b.where(in_order).drop("_k", "_last").persist()
 
     # Rule 4 over the card's carried last three operations plus the batch.
-    rows4 = tail.withColumn(_EPOCH, F.lit(0)).unionByName(fresh.withColumn(_EPOCH, F.lit(1)))
-    hits = probing_hits(rows4, TAIL_ORDER).where(F.col(_EPOCH) == 1).select(*TXN_COLS)
+    rows4 = tail.withColumn(_EPOCH, F.lit(0)).unionByName(fresh.withColumn(_EPOCH, F.lit(1)), allowMissingColumns=True)
+    hits = probing_hits(rows4, [*TAIL_ORDER, *arrival]).where(F.col(_EPOCH) == 1).select(*TXN_COLS, *arrival)
     alerts4 = alert_rows(attach_identity(hits, inp.chain()), 4, inp.report_dt)
 
     # Rule 3 over the card's carried last row plus the batch's rows with city and identity.
@@ -85,7 +108,7 @@ def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int
                    .join(seen_pairs, (card == F.col("s_card")) & (F.col("t_terminal_city") == F.col("s_city")), "left"))
     marked = marked.withColumn("_first_visit", F.col("_seen").isNull()
                                & F.struct(*CITY_STATE_ORDER).eqNullSafe(F.col("_first")))
-    hits3 = city_hits(marked, True, CITY_STATE_ORDER, "_first_visit").where(F.col(_EPOCH) == 1)
+    hits3 = city_hits(marked, True, [*CITY_STATE_ORDER, *arrival], "_first_visit").where(F.col(_EPOCH) == 1)
     alerts3 = alert_rows(hits3, 3, inp.report_dt)
 
     new_tail = _last_rows(rows4, TAIL_ORDER, 3).select(*TXN_COLS)
@@ -150,3 +173,63 @@ def stream_report(store: WarehouseStore, folder: str, landing: str, checkpoint:
         fresh.unpersist()
     
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
+
+
+def stream_report_by_arrival(store: WarehouseStore, folder: str, landing: str, checkpoint: str) -> None:
+    """The fraud report from operations that arrive out of time order, by the day they were staged.
+
+    Late operations go to ``stream_late_operations`` and count for rules 1 and 2 only.  An alert
+    stands or falls with what had arrived by then, so where batches begin makes no difference, as
+    long as the operations of one staging day come together and the days in order.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.select(*TXN_COLS, F.col("stage_dt").alias(ARRIVAL))
+        inp = ReportInputs(store.spark, folder, txns=arrived)
+        alerts3, alerts4, late, state, fresh = sequence_alerts_batch(store, arrived, batch_id, inp)
+        alerts = alerts3.withColumn("rule", F.lit(3)).unionByName(alerts4.withColumn("rule", F.lit(4)))
+        for rule in (1, 2):
+            alerts = alerts.unionByName(rule_alerts(inp, rule).withColumn("rule", F.lit(rule)))
+        earlier = store.read_files("stream_arrival_report")
+        if earlier is not None:
+            earlier = earlier.where(F.col("batch_id") < batch_id)
+        added = arrived_report_rows(alerts.checkpoint(), earlier).checkpoint()
+        store.write_batches("stream_late_operations", _with_batch(late, batch_id), "batch_id")
+        store.write_batches("stream_arrival_report", _with_batch(added, batch_id), "batch_id")
+        _write_state(store, batch_id, state)
+        fresh.unpersist()
+
+    run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
+
+
+# ------------------------------- the result stated in SQL (DuckDB dialect)
+
+def _with_arrival(sql: str, source: str) -> str:
+    """A rule's SQL that also returns when the operation arrived; of equal operations the first counts."""
+    return (sql.replace("AS report_dt", f"AS report_dt, {source}stage_dt")
+            .replace("t.transaction_date, rtrim", "t.transaction_date, t.stage_dt, rtrim")
+            .replace("phone NULLS FIRST)", "phone NULLS FIRST, stage_dt)")
+            .replace("ORDER BY transaction_date, transaction_id)", "ORDER BY transaction_date, transaction_id, stage_dt)"))
+
+
+REPORT_BY_ARRIVAL_SQL = ("""
+WITH stages AS (
+  SELECT rtrim(card_num) AS card, stage_dt, max({'d': transaction_date, 'i': transaction_id}) AS newest
+  FROM card_txns GROUP BY ALL),
+known AS (
+  SELECT card, stage_dt, max(newest) OVER (PARTITION BY card ORDER BY stage_dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last
+  FROM stages),
+marked AS (
+  SELECT t.*, coalesce(k.last > {'d': t.transaction_date, 'i': t.transaction_id}, false) AS late
+  FROM card_txns t JOIN known k ON k.card = rtrim(t.card_num) AND k.stage_dt = t.stage_dt),
+on_time AS (SELECT * FROM marked WHERE NOT late),
+alerts AS (
+  SELECT *, 1 AS rule FROM (""" + _with_arrival(FRAUD_PASSPORT_SQL, "t.") + """)
+  UNION ALL SELECT *, 2 FROM (""" + _with_arrival(FRAUD_AGREEMENT_SQL, "t.") + """)
+  UNION ALL SELECT *, 3 FROM (""" + _with_arrival(FRAUD_CITY_SQL, "").replace("card_txns", "on_time") + """)
+  UNION ALL SELECT *, 4 FROM (""" + _with_arrival(FRAUD_AMOUNT_PROBING_SQL, "f.").replace("card_txns", "on_time") + """))
+SELECT 'report' AS route, NULL::BIGINT AS transaction_id, event_dt, passport, fio, phone, event_type, report_dt
+FROM alerts a
+WHERE NOT EXISTS (SELECT 1 FROM alerts b WHERE b.event_dt = a.event_dt AND b.rule < a.rule AND b.stage_dt <= a.stage_dt)
+UNION ALL
+SELECT 'late', transaction_id, transaction_date, NULL, NULL, NULL, NULL, NULL FROM marked WHERE late
+""")
