@@ -24,6 +24,7 @@ THRESHOLD = -0.06
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+ID_SPOTS = 1 << 22
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -52,36 +53,54 @@ def _keep_pairs_inside(firsts: np.ndarray, n_words: int) -> np.ndarray:
     return inside
 
 
-def ngram_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-gram counts of all documents and of the trusted ones.
+def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text) whose doc_id is among ``ids``, shuffling few others.
 
-    ``trusted`` holds distinct ``doc_id`` values.  Each task adds up its own
-    counts first, so their shuffle carries at most one row per bucket and task,
-    and the driver gets one per bucket.
+    The hashes of all ids fill a table of fixed size, which every task holds.  Only texts that
+    it lets through go to the exact join, which is planned alike at every size.
     """
-    marked = (docs.select("doc_id", "text")
-              .join(trusted.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
-              .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+    spot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_SPOTS)).alias("spot")
+    taken = np.zeros(ID_SPOTS, dtype=bool)
+    taken[ids.select(spot).distinct().toArrow().column("spot").to_numpy()] = True
+    held = docs.sparkSession.sparkContext.broadcast(np.packbits(taken))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.unpackbits(held.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(taken[batch.column("spot").to_numpy()])).select(["doc_id", "text"])
+
+    possible = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", spot).mapInArrow(pick, "doc_id long, text string")
+    return possible.join(ids.select("doc_id").hint("merge"), "doc_id", "left_semi")
 
+
+def count_ngrams(docs: DataFrame) -> np.ndarray:
+    """Hashed n-gram counts of ``docs`` (text).
+
+    Each task adds up its own counts first, so the shuffle carries at most one row per bucket
+    and task, and the driver gets one per bucket.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), dtype=np.int64)
+        totals = np.zeros(BUCKETS, dtype=np.int64)
         for block in blocks(batches):
             words, firsts = block.word_hashes()
-            is_trusted = np.repeat(block.rows.column("trusted").to_numpy(zero_copy_only=False), np.diff(firsts))
             single, pair = _ngram_buckets(words)
-            inside = _keep_pairs_inside(firsts, len(words))
-            totals[0] += np.bincount(single, minlength=BUCKETS) + np.bincount(pair[inside], minlength=BUCKETS)
-            totals[1] += (np.bincount(single[is_trusted], minlength=BUCKETS)
-                          + np.bincount(pair[inside & is_trusted[:-1]], minlength=BUCKETS))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(totals[0]), pa.array(totals[1])],
-                                         ["bucket", "corpus", "target"])
-
-    rows = (marked.mapInArrow(count, "bucket long, corpus long, target long")
-            .groupBy("bucket").agg(F.sum("corpus"), F.sum("target")).collect())
-    corpus, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    for bucket, a, b in rows:
-        corpus[bucket], target[bucket] = a, b
-    return corpus, target
+            totals += np.bincount(single, minlength=BUCKETS)
+            totals += np.bincount(pair[_keep_pairs_inside(firsts, len(words))], minlength=BUCKETS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(totals)], ["bucket", "n"])
+
+    counts = np.zeros(BUCKETS)
+    for bucket, n in (docs.select("text").mapInArrow(count, "bucket long, n long")
+                      .groupBy("bucket").agg(F.sum("n")).collect()):
+        counts[bucket] = n
+    return counts
+
+
+def ngram_counts(docs: DataFrame, trusted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed n-gram counts of all documents and of the trusted ones.
+
+    ``trusted`` holds distinct ``doc_id`` values.
+    """
+    return count_ngrams(docs), count_ngrams(rows_with_ids(docs, trusted))
 
 
 def log_ratios(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
