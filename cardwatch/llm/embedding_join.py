@@ -81,6 +81,8 @@ def reachable_cells(vectors: np.ndarray, pivots: np.ndarray, reach: float) -> tu
 
 def _join_slices(home: pa.Table, guests: pa.Table, least: float) -> pa.Table:
     """Links of each home vector among the guests, and the smallest vector it is connected with here."""
+    if not len(home) or not len(guests):
+        return pa.table({name: pa.array([], pa.int64()) for name in ("vec_id", "links", "root")})
     a, b = _matrix(home.column("embedding")), _matrix(guests.column("embedding"))
     a_ids, b_ids = home.column("vec_id").to_numpy(), guests.column("vec_id").to_numpy()
     copies = guests.column("copies").to_numpy()

@@ -81,3 +81,13 @@ def test_embedding_links(spark):
     got = embedding_join.near_duplicates(frame, Scratch(spark, "test"), cell_rows=20, slice_rows=15).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == {
         k: (len(links.get(k, [])), component[k]) for k, _, _ in rows}
+
+
+def test_dense_cluster(spark):
+    """Most slices of a tight cluster hold no vector of the cell itself."""
+    rng = np.random.default_rng(6)
+    rows = [(k, (np.ones(6) + rng.normal(size=6) * 0.02).tolist(), 1) for k in range(300)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    got = embedding_join.near_duplicates(frame, Scratch(spark, "test"), cell_rows=10, slice_rows=15).collect()
+    assert {(r["n_links"], r["component_id"]) for r in got} == {(299, 0)}
+    assert embedding_join.near_duplicates(frame.limit(0), Scratch(spark, "test")).count() == 0
