@@ -15,6 +15,7 @@ segmentation that merging the whole text would end in.
 from __future__ import annotations
 
 import os
+import struct
 import re
 from collections.abc import Iterable, Iterator
 
@@ -74,7 +75,7 @@ class Codec:
         self.lengths = {end: tuple(sorted(found, reverse=True)) for end, found in ends.items()}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
-        self._heads: dict[str, list[str]] = {}
+        self._heads: dict[str, tuple[str, ...]] = {}
         # No piece crosses from a word into the space before the next, or over a line
         # break that no piece contains, so each such part can be encoded alone.
         self._line_break = "" if any("\n" in p for p in self.ids) else "\n"
@@ -146,7 +147,7 @@ class Codec:
         ids, pairs, lengths, short = self.ids, self._pairs, self.lengths, (2, 1)
         head = text[:SHARED_LENGTH]
         known = self._heads.get(head)
-        last = known.copy() if known else [""]
+        last = list(known) if known else [""]
         for end in range(len(last), len(text) + 1):
             for length in lengths.get(text[end - 3:end], short) if end > 2 else short:
                 if length > end:
@@ -163,7 +164,7 @@ class Codec:
             if end == SHARED_LENGTH:
                 if len(self._heads) >= CACHED_WORDS:
                     self._heads.clear()
-                self._heads[head] = last.copy()
+                self._heads[head] = tuple(last)
         return last
 
     def _stream(self, text: Iterable[str]) -> Iterator[str]:
@@ -205,7 +206,7 @@ class Codec:
                 found += [self.byte_ids[b] for b in piece.encode()]
             else:
                 found.append(self.unknown)
-        return np.array(found, dtype=np.int32).tobytes()
+        return struct.pack(f"={len(found)}i", *found)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; an empty text has none."""
