@@ -16,6 +16,10 @@ from cardwatch.llm.components import Scratch
 from cardwatch.tables import read_table
 
 
+# No column of documents is called this.
+TIMES = "times taken by the source mix"
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rules or the likeness to trusted text reject."""
     ratios = quality_rules.log_ratios(*quality_rules.ngram_counts(docs, quality_rules.trusted_documents(spark, sf_dir)))
@@ -36,9 +40,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for."""
-    passes = source_mixing.mix_sources(docs).where("passes > 0").select("doc_id", "passes")
-    return (docs.join(passes.hint("shuffle_hash"), "doc_id")
-            .withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes").cast("int")))).select(docs.columns))
+    taken = source_mixing.mix_sources(docs).where("passes > 0").select(
+        "doc_id", F.array_repeat(F.lit(True), F.col("passes").cast("int")).alias(TIMES))
+    return docs.join(taken.hint("shuffle_hash"), "doc_id").select(*docs.columns, F.explode(TIMES).alias(TIMES)).drop(TIMES)
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
