@@ -165,9 +165,9 @@ def scd2_apply(hist: DataFrame, delta: DataFrame, live: DataFrame | None, spec:
 # --------------------------------------------------------------- snapshots
 
 def snapshot_listing(snaps: DataFrame, spec: DimensionSpec, date_col: str = "file_date") -> DataFrame:
-    """One row per (key, snapshot date): how often it is listed and its attributes."""
+    """One row per (key, snapshot date): how often it is listed and its attributes.  Rows without a key list nothing."""
     attrs = F.struct(*[F.col(c) for c in spec.tracked])
-    return (snaps.groupBy(strip_key(spec.key).alias(K), F.col(date_col).alias("d"))
+    return (snaps.where(F.col(spec.key).isNotNull()).groupBy(strip_key(spec.key).alias(K), F.col(date_col).alias("d"))
                  .agg(F.count(F.lit(1)).alias("n"), F.first(spec.key).alias("raw_key"),
                       F.first(attrs).alias("a")))
 

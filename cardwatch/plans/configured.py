@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwatch.plans.dimensions import load_snapshots, record_marks
+from cardwatch.functions.columns import ts_lit
+from cardwatch.plans.dimensions import key_snapshot_of, load_snapshots, record_marks
 from cardwatch.session import new_run_dir
 from cardwatch.sources.layers import SERVICE_DDL
 from cardwatch.sources.store import WarehouseStore
@@ -38,14 +39,21 @@ def load_configured(store: WarehouseStore, folder: str, config: dict) -> DataFra
     rows = read_table(store.spark, folder, spec.source).select(
         F.col(config["delivery_date"]).alias("file_date"),
         *[F.expr(config["columns"][c]).alias(c) for c in spec.columns])
-    if store.read(spec.history) is None:
-        declared = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in spec.columns)
-        store.replace(spec.history, store.spark.createDataFrame([], f"{declared}, {SERVICE_DDL}"))
+    declared = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in spec.columns)
+    staging = f"stg_{spec.table.lower()}"
+    for name, ddl in ((staging, f"file_date timestamp_ntz, {declared}"), (f"{staging}_keys", declared.split(", ")[0]),
+                      (spec.history, f"{declared}, {SERVICE_DDL}")):
+        if store.read(name) is None:
+            store.replace(name, store.spark.createDataFrame([], ddl))
     after = max(stored_mark(store.read("load_marks"), spec.table), MARK_SEED)
     nameless = rows.where(F.col(spec.key).isNull())
     store.write_batches(f"{spec.history}_nameless",
                         nameless.withColumn("batch", F.date_format("file_date", "yyyyMMdd")), "batch")
-    hist, mark = load_snapshots(store, rows.where(F.col(spec.key).isNotNull()), after, spec)
+    pending = store.replace(staging, rows.where(F.col("file_date") > ts_lit(after)))
+    # A delivery whose rows all lack the key still counts: it lists nobody.
+    hist, mark = load_snapshots(store, pending, after, spec)
+    if mark > after:
+        store.replace(f"{staging}_keys", key_snapshot_of(pending.where(F.col("file_date") == ts_lit(mark)), spec))
     record_marks(store, folder, {spec.table: mark})
     return hist
 

@@ -132,7 +132,7 @@ def snapshot_dates(snaps: DataFrame, after: dt.datetime) -> list[dt.datetime]:
 def apply_snapshot(hist: DataFrame, day_rows: DataFrame, day: dt.datetime,
                    spec: DimensionSpec = TERMINALS, keys_return: bool = False):
     """One snapshot date: its rows are the delta and the live keys; t = d = the date."""
-    delta, repeated = split_repeated(day_rows.withColumn("t", ts_lit(day)), spec.key)
+    delta, repeated = split_repeated(day_rows.where(F.col(spec.key).isNotNull()).withColumn("t", ts_lit(day)), spec.key)
     changes = scd2_apply(hist, delta, live_keys(day_rows, spec.key), spec, day, keys_return)
     return changes, repeated
 

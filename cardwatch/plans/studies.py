@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key
-from cardwatch.operators.temporal import as_of_join, prefixed
+from cardwatch.operators.history import rows_not_in
+from cardwatch.operators.temporal import as_of_join, open_versions, prefixed
 from cardwatch.plans.fraud import (FRAUD_AGREEMENT_SQL, FRAUD_AMOUNT_PROBING_SQL, FRAUD_CITY_SQL, FRAUD_PASSPORT_SQL,
                                    TXN_COLS, ReportInputs, city_hits_narrow, probing_hits)
 from cardwatch.plans.identity import attach_identity
@@ -65,6 +66,31 @@ GROUP BY ALL
 """
 
 
+# ---------------------------------------------------------- idle terminals
+
+def idle_terminals(spark: SparkSession, folder: str) -> DataFrame:
+    """Current terminals without operations, read in two ways.
+
+    ``certain`` lists terminals that no operation can belong to: as SQL's NOT IN has it, none as
+    long as any operation lacks its terminal.  ``known`` passes such operations over.
+    """
+    current = open_versions(read_table(spark, folder, "terminal_hist")).select(strip_key("terminal_id").alias("terminal_id"))
+    used = read_table(spark, folder, "card_txns", ["terminal_id"]).select(strip_key("terminal_id").alias("used")).distinct()
+    certain = rows_not_in(current, F.col("terminal_id"), used, "used")
+    known = rows_not_in(current, F.col("terminal_id"), used.where("used is not null"), "used")
+    return certain.withColumn("reading", F.lit("certain")).unionByName(known.withColumn("reading", F.lit("known")))
+
+
+IDLE_TERMINALS_SQL = """
+WITH now AS (SELECT rtrim(terminal_id) AS terminal_id FROM terminal_hist
+             WHERE effective_to = TIMESTAMP '2999-12-31 23:59:59' AND deleted_flg = 'N')
+SELECT terminal_id, 'certain' AS reading FROM now WHERE terminal_id NOT IN (SELECT rtrim(terminal_id) FROM card_txns)
+UNION ALL
+SELECT terminal_id, 'known' FROM now
+WHERE terminal_id NOT IN (SELECT rtrim(terminal_id) FROM card_txns WHERE terminal_id IS NOT NULL)
+"""
+
+
 # ------------------------------------------------------------- rule limits
 
 def minutes_between(earlier: Column | str, later: Column | str) -> Column:
