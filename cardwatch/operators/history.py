@@ -97,6 +97,37 @@ def returning_keys(h: DataFrame, d: DataFrame) -> DataFrame:
             .where(F.col("r_t") > F.col("deleted_at")).select(K, "r_t"))
 
 
+def next_history(h: DataFrame, d: DataFrame, live: DataFrame | None, spec: DimensionSpec,
+                 delete_ts: dt.datetime | Column) -> DataFrame:
+    """The versions of ``h`` after one step, each classified where it lies, and those that follow them.
+
+    A superseded or vanished version becomes two rows: itself, closed, and its successor.  So the
+    history is read and shuffled once.  Keys new to the history are not among the result.
+    """
+    incoming = d.select(K, F.struct(spec.key, *spec.tracked).alias("_new"), F.col("t").alias("_t"))
+    rows = h.join(incoming, K, "left")
+    rows = rows.join(live.withColumn("_live", F.lit(True)), K, "left") if live is not None else rows.withColumn("_live", F.lit(True))
+    changed = is_open_live() & F.col("_t").isNotNull() & attrs_differ(
+        [F.col("_new")[c] for c in spec.tracked], [F.col(c) for c in spec.tracked])
+    rows = rows.withColumn("_changed", changed)
+    vanished = is_open_live() & ~F.col("_changed") & F.col("_live").isNull()
+    # A key with several open versions still gets one successor.
+    turn = F.row_number().over(Window.partitionBy(K, "_changed").orderBy("effective_from"))
+
+    def version(key: Column, attributes: Sequence[Column], start: Column, end: Column, flag: Column) -> Column:
+        values = [strip_key(key) if spec.trim_key_output else key, *attributes, start, end, flag]
+        return F.struct(*[v.alias(c) for v, c in zip(values, spec.history_columns)])
+
+    own, open_end = [F.col(c) for c in spec.tracked], ts_lit(OPEN_END)
+    ended = (F.when(F.col("_changed"), shift_seconds("_t", -1)).when(vanished, shift_seconds(_t(delete_ts), -1))
+             .otherwise(F.col("effective_to")))
+    after = (F.when(F.col("_changed") & (F.col("_turn") == 1),
+                    version(F.col("_new")[spec.key], [F.col("_new")[c] for c in spec.tracked], F.col("_t"), open_end, F.lit("N")))
+             .when(vanished, version(F.col(spec.key), own, _t(delete_ts), open_end, F.lit("Y"))))
+    before = version(F.col(spec.key), own, F.col("effective_from"), ended, F.col("deleted_flg"))
+    return rows.withColumn("_turn", turn).select(F.explode(F.array_compact(F.array(before, after))).alias("v")).select("v.*")
+
+
 def scd2_apply(hist: DataFrame, delta: DataFrame, live: DataFrame | None, spec: DimensionSpec,
                delete_ts: dt.datetime | Column, keys_return: bool = False) -> HistoryChanges:
     """One SCD2 step.
@@ -151,10 +182,12 @@ def scd2_apply(hist: DataFrame, delta: DataFrame, live: DataFrame | None, spec:
     any_history = h.select(K).distinct()
     new_keys = _version(d.join(any_history, K, "left_anti"), spec, F.col("t"), "N")
 
-    parts = [others, untouched_open, closed_changed, closed_deleted, new_versions, tombstones, new_keys]
-    history = parts[0]
-    for p in parts[1:]:
-        history = history.unionByName(p)
+    if keys_return:
+        history = others
+        for part in (untouched_open, closed_changed, closed_deleted, new_versions, tombstones, new_keys):
+            history = history.unionByName(part)
+    else:
+        history = next_history(h, d, live, spec, delete_ts).unionByName(new_keys)
     if spec.trim_key_output:
         history = history.withColumn(spec.key, strip_key(spec.key))
     history = even_partitions(history)

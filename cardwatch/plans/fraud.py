@@ -43,7 +43,7 @@ CITY_WINDOW_SECONDS = 3600
 PROBING_WINDOW_SECONDS = 20 * 60
 
 
-def alert_rows(df: DataFrame, rule: int, report_dt: dt.datetime | None) -> DataFrame:
+def alert_rows(df: DataFrame, rule: int, report_dt: dt.datetime | None, *others: str) -> DataFrame:
     """Project identity rows to the six report columns of ``rule``, and their arrival if they carry one."""
     return df.select(
         F.col("transaction_date").alias("event_dt"),
@@ -52,7 +52,7 @@ def alert_rows(df: DataFrame, rule: int, report_dt: dt.datetime | None) -> DataF
         F.col("h_phone").alias("phone"),
         F.lit(EVENT_TYPES[rule]).alias("event_type"),
         ts_lit(report_dt).alias("report_dt"),
-        *[c for c in (ARRIVAL,) if c in df.columns])
+        *[c for c in (ARRIVAL,) if c in df.columns], *others)
 
 
 # ------------------------------------------------------------ the rules
@@ -73,6 +73,21 @@ def agreement_alerts(identity: DataFrame, report_dt) -> DataFrame:
     return alert_rows(identity.where(expired("a_valid_to", F.col("transaction_date"))), 2, report_dt)
 
 
+def validity_alerts(identity: DataFrame, report_dt) -> DataFrame:
+    """Rules 1 and 2 with their ``rule``, from one pass over operations and their identity.
+
+    An expired passport alerts once for each of its holder version's block days, and once without any.
+    """
+    ts = F.col("transaction_date")
+    blocks = F.coalesce("h_blocks", F.array().cast("array<timestamp_ntz>"))
+    over = F.coalesce(expired("h_passport_valid_to", ts), F.lit(False))
+    passport = F.when(over, F.greatest(F.size(blocks), F.lit(1))).otherwise(F.size(F.filter(blocks, lambda day: expired(day, ts))))
+    agreement = F.coalesce(expired("a_valid_to", ts), F.lit(False)).cast("int")
+    hits = identity.withColumn("rule", F.explode(F.concat(F.array_repeat(F.lit(1), passport), F.array_repeat(F.lit(2), agreement))))
+    label = F.when(F.col("rule") == 1, EVENT_TYPES[1]).otherwise(EVENT_TYPES[2])
+    return alert_rows(hits, 1, report_dt, "rule").withColumn("event_type", label)
+
+
 def with_terminal_city(txns: DataFrame, terminals: DataFrame) -> DataFrame:
     """Operations with ``t_terminal_city`` of the terminal versions valid at their time.
 
@@ -270,10 +285,12 @@ def arrived_report_rows(alerts: DataFrame, report: DataFrame | None) -> DataFram
 
 def all_alerts(inp: ReportInputs, corrected: bool = False) -> DataFrame:
     """The four rules' alerts with their rule number in ``rule``."""
-    parts = [rule_alerts(inp, r, corrected).withColumn("rule", F.lit(r)) for r in (1, 2, 3, 4)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    if corrected:
+        out, rest = rule_alerts(inp, 1, corrected).withColumn("rule", F.lit(1)), (2, 3, 4)
+    else:
+        out, rest = validity_alerts(inp.identity(), inp.report_dt), (3, 4)
+    for rule in rest:
+        out = out.unionByName(rule_alerts(inp, rule, corrected).withColumn("rule", F.lit(rule)))
     return out
 
 
