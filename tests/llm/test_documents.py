@@ -3,6 +3,7 @@
 The rows include null and empty texts, repeats, a long text, and extra columns.
 """
 
+import functools
 import hashlib
 import math
 import re
@@ -118,21 +119,63 @@ def test_mix_meets_targets(docs):
         source_mixing.mix_sources(docs).collect())
 
 
-def test_backoff_model(spark, docs):
-    """Base scores are exact, and small tables in memory give the same scores as large ones."""
-    training = docs.where("doc_id % 4 > 0")
-    full = backoff_model.score_documents(docs, training, Scratch(spark, "test")).collect()
-    joined = backoff_model.score_documents(docs, training, Scratch(spark, "test"), pair_table=3).collect()
-    tokens = lambda text: [*WORD.findall((text or "").lower()), None]
-    counts = Counter(t for k, text in enumerate(TEXTS) if k % 4 for t in tokens(text))
-    space = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    for row in full:
-        base = sum(math.log10((counts[t] + 0.1) / space) for t in tokens(TEXTS[row["doc_id"]]))
-        assert row["base_score"] == pytest.approx(base)
-    few_words = backoff_model.score_documents(docs, training, Scratch(spark, "test"), vocabulary_size=5).collect()
-    for rows in (joined, few_words):
-        scores = {r["doc_id"]: (r["n_known"], r["score"]) for r in rows}
-        assert all((r["n_known"], r["score"]) == pytest.approx(scores[r["doc_id"]]) for r in full)
+def katz(training, order):
+    """A plain Katz model: the probability of a word after a context, and its contexts."""
+    followers = {}
+    for tokens in training:
+        row = ["<start>"] * (order - 1) + tokens
+        for i in range(order - 1, len(row)):
+            for k in range(order):
+                followers.setdefault(tuple(row[i - k:i]), Counter())[row[i]] += 1
+    words = followers.get((), Counter())
+    factors = {}
+    for k in range(1, order):
+        often = Counter(n for context, counts in followers.items() if len(context) == k for n in counts.values())
+        factors[k] = backoff_model.discounts([often[r] for r in range(7)])
+
+    @functools.cache
+    def chance(context, word):
+        if not context:
+            return (words[word] + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))
+        if context not in followers:
+            return chance(context[1:], word)
+        kept, total, freed, unseen = spread(context)
+        if word in kept:
+            return kept[word] * (1 - freed) / sum(kept.values())
+        return freed * chance(context[1:], word) / unseen
+
+    @functools.cache
+    def spread(context):
+        counts = followers[context]
+        kept = {w: n * factors[len(context)].get(n, 1) for w, n in counts.items()}
+        total = sum(counts.values())
+        freed = max(1 - sum(kept.values()) / total, 0.5 / total)
+        return kept, total, freed, 1 - sum(chance(context[1:], w) for w in counts)
+
+    return chance, followers, words
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_backoff_model(spark, docs, order):
+    """Scores equal a plain model's, whose probabilities add up to one, however few runs tasks hold in memory."""
+    tokens = [[*WORD.findall((text or "").lower()), "<end>"] for text in TEXTS]
+    chance, followers, words = katz([t for k, t in enumerate(tokens) if k % 4], order)
+    for context in list(followers)[::25]:
+        assert sum(chance(context, word) for word in [*words, "<unknown>"]) == pytest.approx(1)
+
+    scratch = Scratch(spark, "test")
+    model = backoff_model.fit(docs.where("doc_id % 4 > 0"), scratch, order)
+    for held_runs in (backoff_model.HELD_RUNS, 20):
+        rows = backoff_model.score_documents(docs, model, scratch, held_runs).collect()
+        assert len(rows) == len(TEXTS)
+        for row in rows:
+            text = tokens[row["doc_id"]]
+            padded = ["<start>"] * (order - 1) + text
+            assert (row["n_tokens"], row["n_known"]) == (len(text), sum(t in words for t in text))
+            assert row["train_tokens"] == sum(words.values())
+            assert row["base_score"] == pytest.approx(sum(math.log10(chance((), t)) for t in text))
+            assert row["score"] == pytest.approx(sum(
+                math.log10(chance(tuple(padded[i:i + order - 1]), t)) for i, t in enumerate(text)))
 
 
 def test_additive_model_learns_and_survives_odd_input(docs):
@@ -150,4 +193,7 @@ def test_empty_tables(spark, docs):
     assert jaccard_join.similar_documents(none, Scratch(spark, "test")).count() == 0
     assert substring_dedup.deduplicate_passages(none, Scratch(spark, "test")).count() == 0
     assert source_mixing.mix_sources(none).count() == 0
-    assert backoff_model.score_documents(none, none, Scratch(spark, "test")).count() == 0
+    scratch = Scratch(spark, "test")
+    unlearnt = backoff_model.fit(none, scratch)
+    assert backoff_model.score_documents(none, unlearnt, scratch).count() == 0
+    assert {r["score"] for r in backoff_model.score_documents(docs, unlearnt, scratch).collect()} == {0.0}
