@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key, ts_lit
+from cardwatch.operators.sequences import time_slice
 from cardwatch.specs import OPEN_END
 
 
@@ -59,3 +60,20 @@ def as_of_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: s
     """
     cond = (left_key == F.col(right_key)) & (F.col(right_from) <= at) & (at <= F.col(right_to))
     return left.join(right, cond, how)
+
+
+def as_of_join_by_slice(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
+                        at: Column, right_from: str, right_to: str, unit: str = "day") -> DataFrame:
+    """``as_of_join`` for keys that hold a large share of the rows and have many versions.
+
+    Versions are first dealt to the time slices in which their key has left
+    rows.  The left rows then meet only the versions of their own slice, under a
+    join key that holds the slice, so a hot key is spread over as many tasks as it has slices.
+    """
+    sliced = left.withColumns({"_as_key": left_key, "_as_slice": time_slice(at, unit)}).withColumn("_as_at", at)
+    slices = sliced.select(F.col("_as_key").alias("_v_key"), F.col("_as_slice").alias("_v_slice")).distinct()
+    in_slice = (time_slice(right_from, unit) <= F.col("_v_slice")) & (F.col("_v_slice") <= F.col(right_to))
+    versions = slices.join(right, (F.col("_v_key") == F.col(right_key)) & in_slice)
+    cond = ((F.col("_as_key") == F.col("_v_key")) & (F.col("_as_slice") == F.col("_v_slice"))
+            & (F.col(right_from) <= F.col("_as_at")) & (F.col("_as_at") <= F.col(right_to)))
+    return sliced.join(versions, cond, "left").drop("_as_key", "_as_slice", "_as_at", "_v_key", "_v_slice")

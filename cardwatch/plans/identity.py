@@ -12,12 +12,13 @@ single point-in-time join to it instead of three fact-sized joins.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import full_name, strip_key, truncate_to_day
-from cardwatch.operators.temporal import as_of_join, prefixed, versions_at
+from cardwatch.operators.temporal import as_of_join, as_of_join_by_slice, prefixed, versions_at
 from cardwatch.tables import read_table
 
 CARD_COLS = ["card_num", "account", "effective_from", "effective_to", "deleted_flg"]
@@ -126,12 +127,10 @@ def transaction_identity(spark: SparkSession, folder: str) -> DataFrame:
     return identity_columns(attach_identity(txns, chain))
 
 
-def card_version_at_txn(spark: SparkSession, folder: str) -> DataFrame:
-    """Point-in-time join of every operation to the card version valid then."""
+def _operations_with_versions(spark: SparkSession, folder: str, join: Callable[..., DataFrame]) -> DataFrame:
     txns = read_table(spark, folder, "card_txns", ["transaction_id", "transaction_date", "card_num"])
     c = prefixed(read_table(spark, folder, "card_hist"), "card_num", "c", CARD_COLS)
-    j = as_of_join(txns, c, strip_key("card_num"), "c_k", F.col("transaction_date"),
-                   "c_effective_from", "c_effective_to")
+    j = join(txns, c, strip_key("card_num"), "c_k", F.col("transaction_date"), "c_effective_from", "c_effective_to")
     return j.select("transaction_id", "transaction_date", strip_key("card_num").alias("card_num"),
                     F.col("c_account").alias("account"),
                     F.col("c_effective_from").alias("effective_from"),
@@ -139,6 +138,16 @@ def card_version_at_txn(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("c_deleted_flg").alias("deleted_flg"))
 
 
+def card_version_at_txn(spark: SparkSession, folder: str) -> DataFrame:
+    """Point-in-time join of every operation to the card version valid then."""
+    return _operations_with_versions(spark, folder, as_of_join)
+
+
+def card_version_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows where few cards hold most operations and have many versions."""
+    return _operations_with_versions(spark, folder, as_of_join_by_slice)
+
+
 def blacklist_in_version(spark: SparkSession, folder: str) -> DataFrame:
     """Holder versions with the blacklist entries of their passport dated inside them."""
     entries = blacklist_entries(read_table(spark, folder, "blacklist_rows"))

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cardwatch.operators import temporal
 from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows, running_number
 from cardwatch.plans import fraud, identity
 
@@ -124,3 +126,23 @@ def test_as_of_join_without_broadcast_is_sort_merge(spark, smoke_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_as_of_join_by_slice_spreads_a_hot_key(spark):
+    """One card with all operations and many, partly overlapping versions gets the same matches, day by day."""
+    start = "TIMESTAMP_NTZ'2024-01-01 00:00:00'"
+    ops = spark.range(600).selectExpr("id", "IF(id % 50 = 0, NULL, 'hot') AS card",
+                                      f"{start} + make_interval(0, 0, 0, 0, id * 2) AS at")
+    versions = spark.range(40).selectExpr("'hot' AS v_card", "id AS version",
+                                          f"{start} + make_interval(0, 0, 0, id) AS v_from",
+                                          f"{start} + make_interval(0, 0, 0, id + id % 3, 23, 59, 59) AS v_to")
+    args = (ops, versions, F.col("card"), "v_card", F.col("at"), "v_from", "v_to")
+    plain, sliced = temporal.as_of_join(*args), temporal.as_of_join_by_slice(*args)
+    assert plain.count() > 600
+    assert sorted(map(str, sliced.collect())) == sorted(map(str, plain.collect()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert re.search(r"hashpartitioning\(_as_key#\d+, _as_slice#\d+", _plan(temporal.as_of_join_by_slice(*args)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows
 CASES = {
     "transaction_identity": (identity.transaction_identity, identity.TRANSACTION_IDENTITY_SQL),
     "card_version_at_txn": (identity.card_version_at_txn, identity.CARD_VERSION_AT_TXN_SQL),
+    "card_version_by_day": (identity.card_version_by_day, identity.CARD_VERSION_AT_TXN_SQL),
     "blacklist_in_version": (identity.blacklist_in_version, identity.BLACKLIST_IN_VERSION_SQL),
     "card_owner_as_of": (identity.card_owner_as_of, identity.CARD_OWNER_AS_OF_SQL),
     "fraud_passport": (fraud.fraud_passport, fraud.FRAUD_PASSPORT_SQL),
