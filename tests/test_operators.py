@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators import temporal
+from cardwatch.operators import sequences, temporal
 from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows, running_number
 from cardwatch.plans import fraud, identity
 
@@ -36,6 +36,16 @@ def test_previous_rows_equals_lag(spark):
         assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+def test_previous_rows_slices_crowded_keys_only(spark, monkeypatch):
+    df = _events(spark, 5)
+    monkeypatch.setattr(sequences, "WHOLE_KEY_ROWS", 200)
+    assert [r[0] for r in sequences.crowded_keys(df, F.col("k")).collect()] == ["HOT"]
+    got = previous_rows(df, F.col("k"), ["ts", "id"], {"v": F.col("v")}, 3, day_slice("ts"))
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("id", *[F.lag("v", i).over(w).alias(f"v_{i}") for i in (1, 2, 3)])
+    assert sorted(got.select("id", "v_1", "v_2", "v_3").collect()) == sorted(want.collect())
+
+
 def test_running_number_equals_row_number(spark):
     df = _events(spark, 3)
     got = running_number(df, {"k": F.col("k"), "city": F.col("city")}, ["ts", "id"], day_slice("ts"), "n")
