@@ -6,7 +6,7 @@ along a card's operations; their per-card state is kept in small tables
 versioned by batch id:
 
 * ``seq_tail``      the card's last three operations (rule 4),
-* ``seq_last_city`` the card's last operation row with its city (rule 3),
+* ``seq_last_city`` the card's last operation with its city (rule 3),
 * ``seq_seen``      the (card, city) pairs seen so far (first visits, rule 3).
 
 Each batch prepends its cards' state rows to its own rows and runs the same
@@ -22,28 +22,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.columns import strip_key
-from cardwatch.operators.sequences import time_slice
-from cardwatch.plans.fraud import (ARRIVAL, CITY_ORDER, FRAUD_AGREEMENT_SQL, FRAUD_AMOUNT_PROBING_SQL,
-                                   FRAUD_CITY_SQL, FRAUD_PASSPORT_SQL, TXN_COLS, ReportInputs, alert_rows, arrived_report_rows,
-                                   city_hits, new_report_rows, probing_hits, rule_alerts, with_terminal_city)
+from cardwatch.operators.sequences import crowded_keys
+from cardwatch.plans.fraud import (ARRIVAL, FRAUD_AGREEMENT_SQL, FRAUD_AMOUNT_PROBING_SQL, FRAUD_CITY_SQL,
+                                   FRAUD_PASSPORT_SQL, TERMINAL_ROW_ORDER, TXN_COLS, ReportInputs, alert_rows,
+                                   arrived_report_rows, city_hits, new_report_rows, probing_hits, validity_alerts,
+                                   with_first_identity, with_terminal_city)
 from cardwatch.plans.identity import attach_identity
 from cardwatch.sources.store import WarehouseStore
 from cardwatch.streaming.source import TXN_SCHEMA, delivery_stream, run_available
 
 _EPOCH = "_epoch"
 TAIL_ORDER = ["transaction_date", "transaction_id", _EPOCH]
-CITY_STATE_ORDER = ["transaction_date", "transaction_id", _EPOCH, *CITY_ORDER[2:]]
-CITY_STATE_COLS = ["card_num", *CITY_ORDER]
+CITY_STATE_ORDER = ["transaction_date", "transaction_id", _EPOCH, *TERMINAL_ROW_ORDER[2:]]
+CITY_STATE_COLS = ["card_num", *TERMINAL_ROW_ORDER]
 
 
 def _last_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
-    """The last ``n`` rows per card along ``order``, ranked per time slice first so no card lands whole in one task."""
-    k = strip_key("card_num")
-    desc = [F.col(c).desc_nulls_last() for c in order]
-    per_day = df.withColumn("_r", F.row_number().over(
-        Window.partitionBy(k, time_slice("transaction_date")).orderBy(*desc))).where(F.col("_r") <= n)
-    return (per_day.withColumn("_r", F.row_number().over(Window.partitionBy(k).orderBy(*desc)))
-                   .where(F.col("_r") <= n).drop("_r"))
+    """The last ``n`` rows per card along ``order``.
+
+    Spark applies such a limit before it shuffles as well, so no card lands whole in one task.
+    """
+    latest = Window.partitionBy(strip_key("card_num")).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") <= n).drop("_r")
 
 
 def _empty(store: WarehouseStore, ddl: str) -> DataFrame:
@@ -91,29 +91,28 @@ def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int
     fresh = b.where(in_order).drop("_k", "_last").persist()
 
     # Rule 4 over the card's carried last three operations plus the batch.
+    crowded = crowded_keys(fresh, card)
     rows4 = tail.withColumn(_EPOCH, F.lit(0)).unionByName(fresh.withColumn(_EPOCH, F.lit(1)), allowMissingColumns=True)
-    hits = probing_hits(rows4, [*TAIL_ORDER, *arrival]).where(F.col(_EPOCH) == 1).select(*TXN_COLS, *arrival)
+    hits = (probing_hits(rows4, [*TAIL_ORDER, *arrival], crowded=crowded).where(F.col(_EPOCH) == 1)
+            .select("transaction_date", "card_num", *arrival))
     alerts4 = alert_rows(attach_identity(hits, inp.chain()), 4, inp.report_dt)
 
-    # Rule 3 over the card's carried last row plus the batch's rows with city and identity.
-    combos = with_terminal_city(attach_identity(fresh, inp.chain()), inp.terminals).withColumn(_EPOCH, F.lit(1))
-    rows3 = combos
+    # Rule 3 over the card's carried last row plus the batch's rows with city; only hits need an identity.
+    visits = with_terminal_city(fresh, inp.terminals).select(*CITY_STATE_COLS, *arrival).withColumn(_EPOCH, F.lit(1))
+    rows3 = visits
     if last_city is not None:
-        rows3 = last_city.withColumn(_EPOCH, F.lit(0)).unionByName(combos, allowMissingColumns=True)
-    seen_pairs = seen.withColumn("_seen", F.lit(True))
-    first_new = (rows3.where(F.col(_EPOCH) == 1)
-                 .groupBy(card.alias("f_card"), F.col("t_terminal_city").alias("f_city"))
+        rows3 = last_city.select(*CITY_STATE_COLS).withColumn(_EPOCH, F.lit(0)).unionByName(visits, allowMissingColumns=True)
+    first_new = (visits.groupBy(card.alias("f_card"), F.col("t_terminal_city").alias("f_city"))
                  .agg(F.min(F.struct(*CITY_STATE_ORDER)).alias("_first")))
-    marked = (rows3.join(first_new, (card == F.col("f_card")) & F.col("t_terminal_city").eqNullSafe(F.col("f_city")), "left")
-                   .join(seen_pairs, (card == F.col("s_card")) & (F.col("t_terminal_city") == F.col("s_city")), "left"))
-    marked = marked.withColumn("_first_visit", F.col("_seen").isNull()
-                               & F.struct(*CITY_STATE_ORDER).eqNullSafe(F.col("_first")))
-    hits3 = city_hits(marked, True, [*CITY_STATE_ORDER, *arrival], "_first_visit").where(F.col(_EPOCH) == 1)
-    alerts3 = alert_rows(hits3, 3, inp.report_dt)
+    hits3 = (city_hits(rows3, False, [*CITY_STATE_ORDER, *arrival], crowded=crowded).where(F.col(_EPOCH) == 1)
+             .join(first_new, (card == F.col("f_card")) & (F.col("t_terminal_city") == F.col("f_city")))
+             .where(F.struct(*CITY_STATE_ORDER).eqNullSafe(F.col("_first")))
+             .join(seen, (card == F.col("s_card")) & (F.col("t_terminal_city") == F.col("s_city")), "left_anti"))
+    alerts3 = alert_rows(with_first_identity(hits3, lambda df: attach_identity(df, inp.chain())), 3, inp.report_dt)
 
     new_tail = _last_rows(rows4, TAIL_ORDER, 3).select(*TXN_COLS)
     new_last_city = _last_rows(rows3, CITY_STATE_ORDER, 1).select(*CITY_STATE_COLS)
-    new_seen = (combos.where(F.col("t_terminal_city").isNotNull())
+    new_seen = (visits.where(F.col("t_terminal_city").isNotNull())
                 .select(card.alias("s_card"), F.col("t_terminal_city").alias("s_city"))
                 .unionByName(seen).distinct())
     return alerts3, alerts4, late, (new_tail, new_last_city, new_seen), fresh
@@ -134,7 +133,7 @@ def stream_validity(store: WarehouseStore, folder: str, landing: str, checkpoint
     """Rules 1 and 2 on arriving operations, appended per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         inp = ReportInputs(store.spark, folder, txns=batch.select(*TXN_COLS))
-        alerts = rule_alerts(inp, 1).unionByName(rule_alerts(inp, 2))
+        alerts = validity_alerts(inp.identity(), inp.report_dt).drop("rule")
         store.write_batches("stream_validity_alerts", _with_batch(alerts, batch_id), "batch_id")
 
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
@@ -159,14 +158,13 @@ def stream_report(store: WarehouseStore, folder: str, landing: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         inp = ReportInputs(store.spark, folder, txns=batch.select(*TXN_COLS))
         alerts3, alerts4, late, state, fresh = sequence_alerts_batch(store, batch, batch_id, inp)
-        alerts = (rule_alerts(inp, 1).withColumn("rule", F.lit(1))
-                  .unionByName(rule_alerts(inp, 2).withColumn("rule", F.lit(2)))
+        alerts = (validity_alerts(inp.identity(), inp.report_dt)
                   .unionByName(alerts3.withColumn("rule", F.lit(3)))
                   .unionByName(alerts4.withColumn("rule", F.lit(4))))
         earlier = store.read_files("stream_fraud_report")
         if earlier is not None:
             earlier = earlier.where(F.col("batch_id") < batch_id)
-        added = new_report_rows(alerts, earlier, by_rule=True).checkpoint()
+        added = new_report_rows(alerts.checkpoint(), earlier, by_rule=True).checkpoint()
         store.write_batches("stream_out_of_order", _with_batch(late, batch_id), "batch_id")
         store.write_batches("stream_fraud_report", _with_batch(added, batch_id), "batch_id")
         _write_state(store, batch_id, state)
@@ -187,8 +185,7 @@ def stream_report_by_arrival(store: WarehouseStore, folder: str, landing: str, c
         inp = ReportInputs(store.spark, folder, txns=arrived)
         alerts3, alerts4, late, state, fresh = sequence_alerts_batch(store, arrived, batch_id, inp)
         alerts = alerts3.withColumn("rule", F.lit(3)).unionByName(alerts4.withColumn("rule", F.lit(4)))
-        for rule in (1, 2):
-            alerts = alerts.unionByName(rule_alerts(inp, rule).withColumn("rule", F.lit(rule)))
+        alerts = alerts.unionByName(validity_alerts(inp.identity(), inp.report_dt))
         earlier = store.read_files("stream_arrival_report")
         if earlier is not None:
             earlier = earlier.where(F.col("batch_id") < batch_id)

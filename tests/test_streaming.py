@@ -53,3 +53,16 @@ def test_blacklist_stream_loads_cumulative_deliveries_once(spark):
     ingest_blacklist(store, landing, checkpoint, dt.datetime(2024, 1, 1))
     got = sorted((r["passport_num"], r["block_date"]) for r in store.read_files("stream_blacklist").collect())
     assert got == [("3333 000003", dt.datetime(2024, 1, 3)), ("5555 000005", dt.datetime(2024, 1, 12))]
+
+
+def test_city_rule_carries_only_the_last_visit(spark, smoke_dir):
+    from cardwatch.plans.fraud import ReportInputs
+    from cardwatch.streaming.alerts import sequence_alerts_batch
+    from cardwatch.streaming.source import TXN_SCHEMA
+    at = lambda hour: dt.datetime(2024, 3, 1, hour)
+    rows = [(i, at(i), None, card, "PAYMENT", "SUCCESS", "T-none", None, None) for i, card in ((1, "c1"), (2, "c1 "), (3, "c2"))]
+    batch = spark.createDataFrame(rows, TXN_SCHEMA)
+    store = WarehouseStore(spark, new_run_dir(spark, "sequence-test"))
+    state = sequence_alerts_batch(store, batch, 0, ReportInputs(spark, smoke_dir, txns=batch))[3]
+    assert state[1].columns == ["card_num", "transaction_date", "transaction_id", "t_effective_from", "t_terminal_city"]
+    assert sorted(tuple(r)[:3] for r in state[1].collect()) == [("c1 ", at(2), 2), ("c2", at(3), 3)]
