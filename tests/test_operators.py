@@ -54,6 +54,19 @@ def test_running_number_equals_row_number(spark):
     assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
 
 
+def test_first_of_a_group_holds_across_slices_without_a_shuffle_of_its_own(spark):
+    at = lambda hour: dt.datetime(2024, 1, 1, hour)
+    rows = [("a", at(1), 1, "X"), ("a", at(1), 2, "Y"), ("a", at(2), 3, "X"), ("a", at(3), 4, None), ("a", at(4), 5, None),
+            ("b", at(2), 6, "X"), ("b", at(3), 7, "X"), ("b", at(3), 7, "Z"), ("b", at(3), 7, "Z")]
+    df = spark.createDataFrame(rows, "k string, ts timestamp_ntz, id int, city string")
+    for crowded in ([], [("a",)], [("a",), ("b",)]):
+        keys = spark.createDataFrame(crowded, "_sq_crowded string")
+        got = previous_rows(df, F.col("k"), ["ts", "id", "city"], {"city": F.col("city")}, 1, F.col("ts"), keys, F.col("city"))
+        assert sorted((r["id"], r["city"] or "", r["is_first"]) for r in got.collect()) == [
+            (1, "X", True), (2, "Y", True), (3, "X", False), (4, "", True), (5, "", False), (6, "X", True),
+            (7, "X", False), (7, "Z", True), (7, "Z", True)]
+
+
 def test_first_in_group(spark):
     df = _events(spark, 4)
     got = first_in_group(df, {"k": F.col("k"), "city": F.col("city")}, ["ts", "id"], "first")
