@@ -79,7 +79,7 @@ def load_operations(warehouse: CatalogWarehouse, folder: str, mark: dt.datetime)
     rows = with_file_date(parsed_rows(read_table(warehouse.spark, folder, "txn_lines")))
     warehouse.replace(names["staging"], rows.withColumn("stage_dt", F.col("file_date")))
     staged = warehouse.read(names["staging"]).withColumnRenamed("stage_dt", "file_date")
-    new, marks = transaction_batches(staged, warehouse.read(names["target"]), mark)
+    new, marks = transaction_batches(staged, mark)
     warehouse.write_batches(names["target"], new.withColumn("batch", batch_label("stage_dt")))
     return max(mark, marks.agg(F.max("mark_after")).first()[0] or mark)
 

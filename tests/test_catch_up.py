@@ -36,6 +36,11 @@ def test_two_branches_on_one_day(spark, smoke_dir):
                                             "transactions_b00_26032024.txt"]
     loaded = sorted(r["transaction_id"] for r in store.read_files("fact_transactions").collect())
     assert loaded == [901, 902, 903, 904]
+    # Each file was loaded by itself, and its date's mark is still the newest operation of all its files.
+    batches = {r["batch"] for r in store.read_files("fact_transactions").select("batch").collect()}
+    assert batches == {f"20240325-{lines[0][0]}", "20240325-transactions_b01_25032024.txt", "20240326-transactions_b00_26032024.txt"}
+    marks = {r["file_date"].day: r["mark_after"] for r in store.read_files("transactions_batch_marks").collect()}
+    assert marks[25] == dt.datetime(2024, 3, 25, 12, 0, 1)
     assert catch_up(store, folder).count() == 0
 
 
