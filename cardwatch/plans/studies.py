@@ -14,6 +14,8 @@ from cardwatch.operators.temporal import as_of_join, open_versions, prefixed
 from cardwatch.plans.fraud import (FRAUD_AGREEMENT_SQL, FRAUD_AMOUNT_PROBING_SQL, FRAUD_CITY_SQL, FRAUD_PASSPORT_SQL,
                                    TXN_COLS, ReportInputs, city_hits_narrow, probing_hits)
 from cardwatch.plans.identity import attach_identity
+from cardwatch.session import new_run_dir
+from cardwatch.sources.store import WarehouseStore
 from cardwatch.specs import EVENT_TYPES
 from cardwatch.tables import read_table
 
@@ -106,20 +108,21 @@ def rule_gaps(inp: ReportInputs, widest: Mapping[int, int]) -> DataFrame:
     operations took.  So one run of each rule answers for all limits.
     """
     at = F.col("transaction_date")
-    rows = inp.identity().withColumn("block", F.explode_outer("h_blocks"))
-    overdue = [rows.select(F.lit(1).alias("rule"), F.col("h_passport_num").alias("passport"),
-                           F.greatest(minutes_between("h_passport_valid_to", at), minutes_between("block", at)).alias("minutes")),
-               inp.identity().select(F.lit(2).alias("rule"), F.col("h_passport_num").alias("passport"),
-                                     minutes_between("a_valid_to", at).alias("minutes"))]
+    gap = lambda rule, minutes: F.struct(F.lit(rule).alias("rule"), minutes.alias("minutes"))
+    # One pass over operations and their identity serves both rules; a passport without block days has one gap too.
+    days = F.when(F.size("h_blocks") > 0, F.col("h_blocks")).otherwise(F.array(F.lit(None).cast("timestamp_ntz")))
+    passports = F.transform(days, lambda day: gap(1, F.greatest(minutes_between("h_passport_valid_to", at), minutes_between(day, at))))
+    gaps = F.concat(passports, F.array(gap(2, minutes_between("a_valid_to", at))))
+    overdue = (inp.identity().select(F.col("h_passport_num").alias("passport"), F.explode(F.filter(gaps, lambda g: g["minutes"] > 0)).alias("gap"))
+               .select("gap.rule", "passport", "gap.minutes"))
     cities = city_hits_narrow(inp.txns, inp.terminals, inp.chain(), within_seconds=60 * widest[3])
-    amounts = attach_identity(probing_hits(inp.txns, within_seconds=60 * widest[4]).select(*TXN_COLS, "time_3"), inp.chain())
+    amounts = attach_identity(probing_hits(inp.txns, within_seconds=60 * widest[4])
+                              .select("transaction_date", "card_num", "time_3"), inp.chain())
     out = cities.select(F.lit(3).alias("rule"), F.col("h_passport_num").alias("passport"),
                         minutes_between("time_1", at).alias("minutes"))
     out = out.unionByName(amounts.select(F.lit(4).alias("rule"), F.col("h_passport_num").alias("passport"),
                                          minutes_between("time_3", at).alias("minutes")))
-    for part in overdue:
-        out = out.unionByName(part.where(F.col("minutes") > 0))
-    return out
+    return out.unionByName(overdue)
 
 
 def alerts_by_limit(inp: ReportInputs, limits: Mapping[int, Sequence[int]]) -> DataFrame:
@@ -139,7 +142,8 @@ def alerts_by_limit(inp: ReportInputs, limits: Mapping[int, Sequence[int]]) -> D
 
 def rule_limits_study(spark: SparkSession, folder: str, limits: Mapping[int, Sequence[int]] = RULE_LIMITS) -> DataFrame:
     """How many alerts each rule would raise under other time limits, no rule hiding another's."""
-    return alerts_by_limit(ReportInputs(spark, folder), limits)
+    store = WarehouseStore(spark, new_run_dir(spark, "rule-limits"))
+    return alerts_by_limit(ReportInputs(spark, folder).keep_chain(store), limits)
 
 
 _RULE_SQL = {1: (FRAUD_PASSPORT_SQL, "INTERVAL 1 DAY"), 2: (FRAUD_AGREEMENT_SQL, "INTERVAL 1 DAY"),
