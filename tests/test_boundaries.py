@@ -53,6 +53,25 @@ def test_repeated_block_entries_repeat_alert(spark):
     assert fraud.fraud_passport(spark, folder).count() == 2
 
 
+def test_overdue_operations_hold_every_validity_alert(spark):
+    # The second client has no live holder, and the first renews the passport while the account runs out.
+    holders = [holder(valid_to=T(2024, 1, 5), to=T(2024, 1, 19, 23, 59, 59)), holder(valid_to=T(2034, 1, 1), frm=T(2024, 1, 20)),
+               holder("K2", "2222 000002", flg="Y")]
+    accounts = [account(valid_to=T(2024, 2, 1)), account("A2", valid_to=T(2024, 1, 8), client="K2")]
+    cards = [card(), card("0000000000000002", "A2")]
+    txns = [txn(10 * day + n, T(2024, month, day, 12), card_num=f"000000000000000{n}")
+            for month, day in ((1, 4), (1, 7), (1, 21), (2, 3)) for n in (1, 2)]
+    folder = bank(spark, holder_hist=holders, account_hist=accounts, card_hist=cards, card_txns=txns,
+                  blacklist_rows=[(T(2024, 1, 8), T(2024, 1, 6), "1111 000001")])
+    inp = fraud.ReportInputs(spark, folder)
+    for corrected in (False, True):
+        each = sorted(str(r) for rule in (1, 2) for r in fraud.rule_alerts(inp, rule, corrected).collect())
+        together = fraud.all_alerts(inp, corrected).where("rule < 3").drop("rule")
+        assert each and sorted(map(str, together.collect())) == each
+    # Operations from before a date runs out never reach the alert test.
+    assert inp.overdue().agg(F.min("transaction_date")).first()[0] == T(2024, 1, 7, 12)
+
+
 def _city_bank(spark, txns, extra_terms=()):
     terms = [terminal("T0001", "Alpha"), terminal("T0002", "Beta"), *extra_terms]
     return bank(spark, terminal_hist=terms, card_txns=txns)
