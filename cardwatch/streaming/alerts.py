@@ -18,6 +18,10 @@ card's state is routed to ``stream_out_of_order`` instead of alerting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +91,8 @@ def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int
         newest = tail.groupBy(card.alias("_k")).agg(F.max(F.struct("transaction_date", "transaction_id")).alias("_last"))
         b = batch.select(*TXN_COLS).join(newest, card == F.col("_k"), "left")
     in_order = F.col("_last").isNull() | (F.struct("transaction_date", "transaction_id") >= F.col("_last"))
-    late = b.where(~in_order).drop("_k", "_last")
-    fresh = b.where(in_order).drop("_k", "_last").persist()
+    arrivals = b.withColumn("_late", ~in_order).drop("_k", "_last").persist()
+    late, fresh = arrivals.where("_late").drop("_late"), arrivals.where("NOT _late").drop("_late")
 
     # Rule 4 over the card's carried last three operations plus the batch.
     crowded = crowded_keys(fresh, card)
@@ -102,38 +106,48 @@ def sequence_alerts_batch(store: WarehouseStore, batch: DataFrame, batch_id: int
     rows3 = visits
     if last_city is not None:
         rows3 = last_city.select(*CITY_STATE_COLS).withColumn(_EPOCH, F.lit(0)).unionByName(visits, allowMissingColumns=True)
-    first_new = (visits.groupBy(card.alias("f_card"), F.col("t_terminal_city").alias("f_city"))
-                 .agg(F.min(F.struct(*CITY_STATE_ORDER)).alias("_first")))
-    hits3 = (city_hits(rows3, False, [*CITY_STATE_ORDER, *arrival], crowded=crowded).where(F.col(_EPOCH) == 1)
-             .join(first_new, (card == F.col("f_card")) & (F.col("t_terminal_city") == F.col("f_city")))
-             .where(F.struct(*CITY_STATE_ORDER).eqNullSafe(F.col("_first")))
+    hits3 = (city_hits(rows3, True, [*CITY_STATE_ORDER, *arrival], crowded=crowded).where(F.col(_EPOCH) == 1)
              .join(seen, (card == F.col("s_card")) & (F.col("t_terminal_city") == F.col("s_city")), "left_anti"))
     alerts3 = alert_rows(with_first_identity(hits3, lambda df: attach_identity(df, inp.chain())), 3, inp.report_dt)
 
-    new_tail = _last_rows(rows4, TAIL_ORDER, 3).select(*TXN_COLS)
-    new_last_city = _last_rows(rows3, CITY_STATE_ORDER, 1).select(*CITY_STATE_COLS)
+    # A card's last row with its city is among its last operations, so few rows are ordered again.
+    new_tail = _last_rows(rows4.select(*TXN_COLS, _EPOCH), TAIL_ORDER, 3).persist()
+    newest = with_terminal_city(new_tail.where(F.col(_EPOCH) == 1), inp.terminals).select(*CITY_STATE_COLS, _EPOCH)
+    if last_city is not None:
+        newest = newest.unionByName(last_city.select(*CITY_STATE_COLS).withColumn(_EPOCH, F.lit(0)))
+    new_last_city = _last_rows(newest, CITY_STATE_ORDER, 1).select(*CITY_STATE_COLS)
     new_seen = (visits.where(F.col("t_terminal_city").isNotNull())
                 .select(card.alias("s_card"), F.col("t_terminal_city").alias("s_city"))
                 .unionByName(seen).distinct())
-    return alerts3, alerts4, late, (new_tail, new_last_city, new_seen), fresh
+    return alerts3, alerts4, late, (new_tail, new_last_city, new_seen), arrivals
 
 
 def _write_state(store: WarehouseStore, batch_id: int, state) -> None:
     new_tail, new_last_city, new_seen = state
-    store.replace_tagged("seq_tail", new_tail, batch_id)
+    store.replace_tagged("seq_tail", new_tail.select(*TXN_COLS), batch_id)
     store.replace_tagged("seq_last_city", new_last_city, batch_id)
+    new_tail.unpersist()
     store.replace_tagged("seq_seen", new_seen, batch_id)
 
 
+def _write_batch(store: WarehouseStore, *writes: Callable[[], object]) -> None:
+    """Run writes that don't need each other side by side, so that small jobs don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for write in [pool.submit(inheritable_thread_target(store.spark)(w)) for w in writes]:
+            write.result()
+
+
 def _with_batch(df: DataFrame, batch_id: int) -> DataFrame:
     return df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
 
 
 def stream_validity(store: WarehouseStore, folder: str, landing: str, checkpoint: str) -> None:
     """Rules 1 and 2 on arriving operations, appended per batch."""
+    fixed = ReportInputs(store.spark, folder).keep_chain(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inp = ReportInputs(store.spark, folder, txns=batch.select(*TXN_COLS))
-        alerts = validity_alerts(inp.identity(), inp.report_dt).drop("rule")
+        inp = fixed.over(batch.select(*TXN_COLS))
+        alerts = validity_alerts(inp.overdue(), inp.report_dt).drop("rule")
         store.write_batches("stream_validity_alerts", _with_batch(alerts, batch_id), "batch_id")
 
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
@@ -141,35 +155,43 @@ def stream_validity(store: WarehouseStore, folder: str, landing: str, checkpoint
 
 def stream_sequences(store: WarehouseStore, folder: str, landing: str, checkpoint: str) -> None:
     """Rules 3 and 4 on arriving operations, with per-card state across batches."""
+    fixed = ReportInputs(store.spark, folder).keep_chain(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inp = ReportInputs(store.spark, folder, txns=batch.select(*TXN_COLS))
-        alerts3, alerts4, late, state, fresh = sequence_alerts_batch(store, batch, batch_id, inp)
-        store.write_batches("stream_out_of_order", _with_batch(late, batch_id), "batch_id")
-        store.write_batches("stream_sequence_alerts", _with_batch(alerts3.unionByName(alerts4), batch_id),
-                            "batch_id")
-        _write_state(store, batch_id, state)
-        fresh.unpersist()
-    
+        inp = fixed.over(batch.select(*TXN_COLS))
+        alerts3, alerts4, late, state, arrivals = sequence_alerts_batch(store, batch, batch_id, inp)
+        _write_batch(
+            store,
+            lambda: store.write_batches("stream_sequence_alerts", _with_batch(alerts3.unionByName(alerts4), batch_id), "batch_id"),
+            lambda: store.write_batches("stream_out_of_order", _with_batch(late, batch_id), "batch_id"),
+            lambda: _write_state(store, batch_id, state))
+        arrivals.unpersist()
+
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
 
 
 def stream_report(store: WarehouseStore, folder: str, landing: str, checkpoint: str) -> None:
     """The fraud report kept up to date from arriving operations; alerts are never retracted."""
+    fixed = ReportInputs(store.spark, folder).keep_chain(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        inp = ReportInputs(store.spark, folder, txns=batch.select(*TXN_COLS))
-        alerts3, alerts4, late, state, fresh = sequence_alerts_batch(store, batch, batch_id, inp)
-        alerts = (validity_alerts(inp.identity(), inp.report_dt)
+        inp = fixed.over(batch.select(*TXN_COLS))
+        alerts3, alerts4, late, state, arrivals = sequence_alerts_batch(store, batch, batch_id, inp)
+        alerts = (validity_alerts(inp.overdue(), inp.report_dt)
                   .unionByName(alerts3.withColumn("rule", F.lit(3)))
                   .unionByName(alerts4.withColumn("rule", F.lit(4))))
         earlier = store.read_files("stream_fraud_report")
         if earlier is not None:
             earlier = earlier.where(F.col("batch_id") < batch_id)
-        added = new_report_rows(alerts.checkpoint(), earlier, by_rule=True).checkpoint()
-        store.write_batches("stream_out_of_order", _with_batch(late, batch_id), "batch_id")
-        store.write_batches("stream_fraud_report", _with_batch(added, batch_id), "batch_id")
-        _write_state(store, batch_id, state)
-        fresh.unpersist()
-    
+
+        def report() -> None:
+            added = new_report_rows(store.replace_tagged("stream_report_candidates", alerts, batch_id), earlier, by_rule=True)
+            store.write_batches("stream_fraud_report", _with_batch(added, batch_id), "batch_id")
+
+        _write_batch(store, report, lambda: store.write_batches("stream_out_of_order", _with_batch(late, batch_id), "batch_id"),
+                     lambda: _write_state(store, batch_id, state))
+        arrivals.unpersist()
+
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
 
 
@@ -180,20 +202,25 @@ def stream_report_by_arrival(store: WarehouseStore, folder: str, landing: str, c
     stands or falls with what had arrived by then, so where batches begin makes no difference, as
     long as the operations of one staging day come together and the days in order.
     """
+    fixed = ReportInputs(store.spark, folder).keep_chain(store)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.select(*TXN_COLS, F.col("stage_dt").alias(ARRIVAL))
-        inp = ReportInputs(store.spark, folder, txns=arrived)
-        alerts3, alerts4, late, state, fresh = sequence_alerts_batch(store, arrived, batch_id, inp)
+        inp = fixed.over(arrived)
+        alerts3, alerts4, late, state, arrivals = sequence_alerts_batch(store, arrived, batch_id, inp)
         alerts = alerts3.withColumn("rule", F.lit(3)).unionByName(alerts4.withColumn("rule", F.lit(4)))
-        alerts = alerts.unionByName(validity_alerts(inp.identity(), inp.report_dt))
+        alerts = alerts.unionByName(validity_alerts(inp.overdue(), inp.report_dt))
         earlier = store.read_files("stream_arrival_report")
         if earlier is not None:
             earlier = earlier.where(F.col("batch_id") < batch_id)
-        added = arrived_report_rows(alerts.checkpoint(), earlier).checkpoint()
-        store.write_batches("stream_late_operations", _with_batch(late, batch_id), "batch_id")
-        store.write_batches("stream_arrival_report", _with_batch(added, batch_id), "batch_id")
-        _write_state(store, batch_id, state)
-        fresh.unpersist()
+
+        def report() -> None:
+            added = arrived_report_rows(store.replace_tagged("stream_arrival_candidates", alerts, batch_id), earlier)
+            store.write_batches("stream_arrival_report", _with_batch(added, batch_id), "batch_id")
+
+        _write_batch(store, report, lambda: store.write_batches("stream_late_operations", _with_batch(late, batch_id), "batch_id"),
+                     lambda: _write_state(store, batch_id, state))
+        arrivals.unpersist()
 
     run_available(delivery_stream(store.spark, landing, TXN_SCHEMA), handle, checkpoint)
 

@@ -66,3 +66,20 @@ def test_city_rule_carries_only_the_last_visit(spark, smoke_dir):
     state = sequence_alerts_batch(store, batch, 0, ReportInputs(spark, smoke_dir, txns=batch))[3]
     assert state[1].columns == ["card_num", "transaction_date", "transaction_id", "t_effective_from", "t_terminal_city"]
     assert sorted(tuple(r)[:3] for r in state[1].collect()) == [("c1 ", at(2), 2), ("c2", at(3), 3)]
+
+
+def test_streams_join_the_histories_once_a_run(spark):
+    from cardwatch.streaming.alerts import stream_report
+    from tests.builders import DDL, T, account, bank, terminal, txn
+    folder = bank(spark, account_hist=[account(valid_to=T(2024, 1, 3))],
+                  terminal_hist=[terminal(), terminal("T0002", "Beta")])
+    root = new_run_dir(spark, "report-stream-test")
+    store = WarehouseStore(spark, f"{root}/warehouse")
+    runs = [[txn(1, T(2024, 1, 2, 10)), txn(2, T(2024, 1, 2, 10, 5), term="T0002")],
+            [txn(3, T(2024, 1, 2, 10, 9)), txn(4, T(2024, 1, 8))]]
+    for n, rows in enumerate(runs, 1):
+        spark.createDataFrame(rows, DDL["card_txns"]).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream_report(store, folder, f"{root}/landing", f"{root}/checkpoint")
+        assert store._next_version("report_identities") == n + 1
+    got = sorted((r["event_dt"], r["rule"]) for r in store.read_files("stream_fraud_report").collect())
+    assert got == [(T(2024, 1, 2, 10, 5), 3), (T(2024, 1, 8), 2)]
