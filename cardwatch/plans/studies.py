@@ -30,19 +30,26 @@ RULE_LIMITS = {1: (0, DAY_MINUTES, 3 * DAY_MINUTES, 7 * DAY_MINUTES), 2: (0, DAY
 def client_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Successful operations and amounts per client, month and operation type, by who held the card and account then.
 
-    One aggregation per operation drops its copies and gathers its distinct clients; an
-    operation without a client counts under NULL.
+    Card and account versions are joined first, over the time that both are valid, so the
+    operations are joined once.  One aggregation per operation then drops its copies and
+    gathers its distinct clients; an operation without a client counts under NULL.  It runs
+    after the shuffle alone: few rows share an operation, so gathering them earlier would
+    hold each task's whole input.
     """
     done = read_table(spark, folder, "card_txns", TXN_COLS).where("operation_result = 'SUCCESS'")
     live = {name: read_table(spark, folder, name).where("deleted_flg = 'N'") for name in ("card_hist", "account_hist")}
     cards = prefixed(live["card_hist"], "card_num", "c", ["account", "effective_from", "effective_to"])
     accounts = prefixed(live["account_hist"], "account", "a", ["client", "effective_from", "effective_to"])
-    at = F.col("transaction_date")
-    held = as_of_join(done, cards, strip_key("card_num"), "c_k", at, "c_effective_from", "c_effective_to")
-    held = as_of_join(held, accounts, strip_key("c_account"), "a_k", at, "a_effective_from", "a_effective_to")
-    once = held.groupBy("transaction_id").agg(
+    both = (F.col("c_effective_from") <= F.col("a_effective_to")) & (F.col("a_effective_from") <= F.col("c_effective_to"))
+    holders = (cards.join(accounts, (strip_key("c_account") == F.col("a_k")) & both & F.col("a_client").isNotNull())
+               .select("c_k", strip_key("a_client").alias("client"),
+                       F.greatest("c_effective_from", "a_effective_from").alias("held_from"),
+                       F.least("c_effective_to", "a_effective_to").alias("held_to")))
+    held = as_of_join(done, holders, strip_key("card_num"), "c_k", F.col("transaction_date"), "held_from", "held_to")
+    rows = held.select("transaction_id", "transaction_date", "operation_type", "amount", "client")
+    once = rows.repartition("transaction_id").groupBy("transaction_id").agg(
         F.first(F.struct("transaction_date", "operation_type", "amount")).alias("o"),
-        F.collect_set(strip_key("a_client")).alias("clients"))
+        F.collect_set("client").alias("clients"))
     return (once.select(F.explode_outer("clients").alias("client_id"),
                         F.trunc("o.transaction_date", "month").alias("month"), "o.operation_type", "o.amount")
             .groupBy("client_id", "month", "operation_type")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import sequences, temporal
 from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows, running_number
-from cardwatch.plans import facts, fraud, identity
+from cardwatch.plans import facts, fraud, identity, studies
 
 
 def _events(spark, seed):
@@ -172,7 +172,7 @@ def test_as_of_join_by_slice_spreads_a_hot_key(spark):
 
 
 def test_operations_are_grouped_after_their_shuffle(spark, smoke_dir):
-    for query in (facts.duplicate_facts,):
+    for query in (facts.duplicate_facts, studies.client_turnover):
         plan = query(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
         above, below = plan.split("hashpartitioning(transaction_id", 1)
         assert "Aggregate" in above and "Aggregate" not in below
