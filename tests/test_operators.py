@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import sequences, temporal
 from cardwatch.operators.sequences import day_slice, first_in_group, previous_rows, running_number
 from cardwatch.plans import facts, fraud, identity, studies
+from tests.builders import bank, txn
 
 
 def _events(spark, seed):
@@ -171,8 +172,13 @@ def test_as_of_join_by_slice_spreads_a_hot_key(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
-def test_operations_are_grouped_after_their_shuffle(spark, smoke_dir):
-    for query in (facts.duplicate_facts, studies.client_turnover):
-        plan = query(spark, smoke_dir)._jdf.queryExecution().executedPlan().toString()
+def test_operations_are_grouped_after_their_shuffle(spark):
+    # Operations made up for the test; the first one was loaded twice.
+    first, other = txn(1, dt.datetime(2024, 3, 1)), txn(2, dt.datetime(2024, 3, 2))
+    folder = bank(spark, card_txns=[first, other, first])
+    for query, column, want in ((facts.duplicate_facts, "copies", 2), (studies.client_turnover, "operations", 2)):
+        result = query(spark, folder)
+        plan = result._jdf.queryExecution().executedPlan().toString()
         above, below = plan.split("hashpartitioning(transaction_id", 1)
         assert "Aggregate" in above and "Aggregate" not in below
+        assert [r[column] for r in result.collect()] == [want]
